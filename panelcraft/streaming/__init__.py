@@ -1,0 +1,6 @@
+"""Incremental input.
+
+The survey publishes new and revised figures by re-issuing whole pulls, and
+every layer is rebuilt in full from them, so the pipeline runs as batch jobs.
+No operator keeps state between runs; this package holds no streaming jobs.
+"""
