@@ -16,6 +16,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _fixed(value: Column, digits: int) -> Column:
+    # Rounds the exact binary value (as a browser's toFixed does) and drops
+    # the grouping commas format_number adds.
+    return F.regexp_replace(F.format_number(value, digits), ",", "")
+
+
 def _grouped_integer(value: Column) -> Column:
     # Rounds half up (towards +infinity), then groups thousands with commas.
     return F.format_number(F.floor(value + F.lit(0.5)), 0)
@@ -29,7 +35,7 @@ def weight_label(value: str | Column) -> Column:
     for threshold, suffix in WEIGHT_STEPS:
         expr = expr.when(
             magnitude >= threshold,
-            F.concat(F.format_string("%.1f", value / F.lit(threshold)), F.lit(suffix)),
+            F.concat(_fixed(value / F.lit(threshold), 1), F.lit(suffix)),
         )
     return expr.otherwise(F.concat(_grouped_integer(value), F.lit(" lb")))
 
@@ -46,7 +52,7 @@ def signed_percent_label(fraction: str | Column, digits: int = 1) -> Column:
     return F.when(pct.isNull(), F.lit(MISSING)).otherwise(
         F.concat(
             F.when(pct > 0, F.lit("+")).otherwise(F.lit("")),
-            F.format_string(f"%.{digits}f", pct),
+            _fixed(pct, digits),
             F.lit("%"),
         )
     )

@@ -53,6 +53,15 @@ def align_series(
     return panel
 
 
+def cluster(frames: Sequence[DataFrame], entity: str) -> list[DataFrame]:
+    """Hash-partition each frame by ``entity``.
+
+    Distinct keys, equi-joins and windows that all include ``entity`` then run
+    on the same partitioning, so later steps add no shuffle of their own.
+    """
+    return [f.repartition(entity) for f in frames]
+
+
 def attach_ratio(
     left: DataFrame,
     right: DataFrame,
@@ -71,11 +80,14 @@ def attach_ratio(
 
 
 def attach_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-group lookup table (one row per key), broadcasting it after a size check.
+    """Join a per-group lookup table (one row per key).
 
-    Keys compare with SQL equality, so a NULL key never matches.
+    The lookup is derived from the data, so its size is only known once it is
+    computed: adaptive execution measures it at run time and broadcasts it
+    when it is small, falling back to a shuffle join otherwise. Keys compare
+    with SQL equality, so a NULL key never matches.
     """
-    return df.join(broadcast_if_small(lookup), on=list(keys), how=how)
+    return df.join(lookup, on=list(keys), how=how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

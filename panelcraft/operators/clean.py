@@ -68,7 +68,8 @@ def stage_monthly(
     Rows are never merged or dropped for a NULL measure; quarterly and yearly
     rows are dropped because they carry no month.
     """
-    staged = parse_period(raw).where(F.col("month_num").isNotNull())
+    # The label filter is stated directly so it reaches the Parquet scan.
+    staged = parse_period(raw.where(F.col("reference_period_desc").isin(*MONTH_LABELS)))
     staged = flag_rollup_rows(parse_measure(staged, value, measure))
     return staged.select(
         "year", "month_num", "month_date", "state_alpha", "state_name", "state_fips",

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from panelcraft.functions.values import ratio, relative_change
 
 
-def _ordered(entity: str, period: str):
-    return Window.partitionBy(entity).orderBy(F.col(period).asc_nulls_last())
+def _ordered(entity: str, period: str, tiebreak: Sequence[str] = ()):
+    # Ties on the period are ordered by ``tiebreak`` so repeated periods give
+    # the same result whatever the partitioning.
+    return Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_last() for c in (period, *tiebreak)])
 
 
 def lag_change(
@@ -27,6 +29,7 @@ def lag_change(
     period: str,
     measures: dict[str, tuple[str | None, str | None]],
     offset: int,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Absolute and relative change against the row ``offset`` positions earlier.
 
@@ -34,7 +37,7 @@ def lag_change(
     change column); either may be None to skip it. Relative change is a
     fraction over the signed earlier value, NULL for a NULL or 0 base.
     """
-    w = _ordered(entity, period)
+    w = _ordered(entity, period, tiebreak)
     cols = {}
     for measure, (abs_out, rel_out) in measures.items():
         earlier = F.lag(F.col(measure), offset).over(w)
@@ -45,18 +48,21 @@ def lag_change(
     return df.withColumns(cols)
 
 
-def yoy_monthly(df: DataFrame, entity: str, period: str, measures: dict[str, tuple[str, str]]) -> DataFrame:
+def yoy_monthly(df: DataFrame, entity: str, period: str, measures: dict[str, tuple[str, str]],
+                tiebreak: Sequence[str] = ()) -> DataFrame:
     """Change against the same month a year earlier: 12 rows back."""
-    return lag_change(df, entity, period, measures, 12)
+    return lag_change(df, entity, period, measures, 12, tiebreak)
 
 
-def yoy_annual(df: DataFrame, entity: str, period: str, measures: dict[str, tuple[str | None, str | None]]) -> DataFrame:
+def yoy_annual(df: DataFrame, entity: str, period: str, measures: dict[str, tuple[str | None, str | None]],
+               tiebreak: Sequence[str] = ()) -> DataFrame:
     """Change against the previous row of the entity's yearly series."""
-    return lag_change(df, entity, period, measures, 1)
+    return lag_change(df, entity, period, measures, 1, tiebreak)
 
 
 def trailing_sum(
-    df: DataFrame, entity: str, period: str, measures: dict[str, str], n: int = 12
+    df: DataFrame, entity: str, period: str, measures: dict[str, str], n: int = 12,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Sum over the current and ``n - 1`` preceding rows, NULL until ``n`` rows exist.
 
@@ -64,27 +70,20 @@ def trailing_sum(
     sums (skipping NULLs; all NULL gives NULL). ``measures`` maps input to
     output columns.
     """
-    frame = _ordered(entity, period).rowsBetween(-(n - 1), Window.currentRow)
+    frame = _ordered(entity, period, tiebreak).rowsBetween(-(n - 1), Window.currentRow)
     rows = F.count(F.lit(1)).over(frame)
     return df.withColumns(
         {out: F.when(rows >= n, F.sum(F.col(src)).over(frame)) for src, out in measures.items()}
     )
 
 
-def baseline_index(df: DataFrame, entity: str, period: str, measure: str, out: str, base: float = 100.0) -> DataFrame:
+def baseline_index(df: DataFrame, entity: str, period: str, measure: str, out: str, base: float = 100.0,
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
     """``base`` x value / the entity's first value (its first row, whatever the period).
 
     A NULL or zero first value makes the whole entity's index NULL.
     """
-    first = F.first(F.col(measure), ignorenulls=False).over(_ordered(entity, period))
+    first = F.first(F.col(measure), ignorenulls=False).over(_ordered(entity, period, tiebreak))
     return df.withColumn(out, ratio(F.lit(base) * F.col(measure), first))
 
 
-def positional_changes(
-    df: DataFrame, entity: str, period: str,
-    lags: Sequence[tuple[int, dict[str, tuple[str | None, str | None]]]],
-) -> DataFrame:
-    """Several lag offsets over one window; kept as one window operator by Spark."""
-    for offset, measures in lags:
-        df = lag_change(df, entity, period, measures, offset)
-    return df

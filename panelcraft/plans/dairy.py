@@ -107,12 +107,17 @@ def stage_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def key_spine(production: DataFrame, yields: DataFrame, inventory: DataFrame) -> DataFrame:
     """Distinct state-month keys and descriptors found in any monthly series."""
-    return align.key_spine([production, yields, inventory], SPINE_COLUMNS)
+    return align.key_spine(align.cluster([production, yields, inventory], "state_alpha"), SPINE_COLUMNS)
 
 
 def monthly_panel(production: DataFrame, yields: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Every spine row with production, yield and inventory attached (NULL when missing)."""
-    spine = key_spine(production, yields, inventory)
+    """Every spine row with production, yield and inventory attached (NULL when missing).
+
+    Each series is partitioned by state once; the spine's distinct, the three
+    joins and the per-state windows of the trends mart reuse that layout.
+    """
+    production, yields, inventory = align.cluster([production, yields, inventory], "state_alpha")
+    spine = align.key_spine([production, yields, inventory], SPINE_COLUMNS)
     panel = align.align_series(
         spine,
         [(production, "milk_production_lb"), (yields, "milk_per_cow_lb"), (inventory, "milk_cow_head")],
@@ -177,18 +182,24 @@ def herd_counts(herds: DataFrame, annual: DataFrame) -> DataFrame:
 
 # Marts -------------------------------------------------------------------
 
+# Order of repeated periods within a state's series: the remaining columns.
+MONTH_TIEBREAK = ("state_name", "state_fips", "month_num", "year", "is_us_total",
+                  "milk_production_lb", "milk_per_cow_lb", "milk_cow_head")
+YEAR_TIEBREAK = ("state_name", "state_fips", "is_us_total", "is_other_states", "licensed_herds",
+                 "avg_milk_cow_head", "cows_per_herd")
+
 def yoy_monthly(panel: DataFrame) -> DataFrame:
     return trends.yoy_monthly(panel, "state_alpha", "month_date", {
         "milk_production_lb": ("production_lb_yoy", "production_yoy_pct"),
         "milk_per_cow_lb": ("per_cow_lb_yoy", "per_cow_yoy_pct"),
-    })
+    }, MONTH_TIEBREAK)
 
 
 def trailing_12m(panel: DataFrame) -> DataFrame:
     return trends.trailing_sum(panel, "state_alpha", "month_date", {
         "milk_production_lb": "rolling_12m_production_lb",
         "milk_per_cow_lb": "rolling_12m_milk_per_cow_lb",
-    }, n=12)
+    }, n=12, tiebreak=MONTH_TIEBREAK)
 
 
 def trends_mart(panel: DataFrame) -> DataFrame:
@@ -212,6 +223,7 @@ def ranking_mart(annual: DataFrame, benchmark: DataFrame | None = None, method:
     callers may supply their own.
     """
     eligible = eligible_peers(annual)
+    method = order_stats.choose_method(eligible, PEER_GROUP, method)
     if benchmark is None:
         benchmark = peer_benchmark(eligible, method=method)
     scored = scored_peers(attach_benchmark(eligible, benchmark))
@@ -224,11 +236,12 @@ def yoy_annual(herd: DataFrame) -> DataFrame:
     return trends.yoy_annual(herd, "state_alpha", "year", {
         "licensed_herds": ("licensed_herds_yoy", "licensed_herds_yoy_pct"),
         "cows_per_herd": (None, "cows_per_herd_yoy_pct"),
-    })
+    }, YEAR_TIEBREAK)
 
 
 def baseline_index(herd: DataFrame) -> DataFrame:
-    return trends.baseline_index(herd, "state_alpha", "year", "licensed_herds", "herds_index_2015")
+    return trends.baseline_index(herd, "state_alpha", "year", "licensed_herds", "herds_index_2015",
+                                 tiebreak=YEAR_TIEBREAK)
 
 
 def consolidation_mart(herd: DataFrame) -> DataFrame:
