@@ -59,25 +59,33 @@ def consolidation_movers(mart: DataFrame, period: str = "year", measure: str = "
 def kpi_snapshot(trends: DataFrame, consolidation: DataFrame) -> DataFrame:
     """One-row national headline from the latest trailing month and herd year.
 
-    Both sides are chosen by a single global aggregate (``max_by`` over whole
-    rows), so a NULL field of the latest row stays NULL instead of falling
-    back to an older value. No row when either side is missing.
+    Each side is picked by one global aggregate (``min_by`` over whole rows,
+    partially aggregated on every partition), so a NULL field of the picked
+    row stays NULL instead of falling back to an older value. Rows tied on
+    the latest period are resolved by their field values, smallest first with
+    NULLs first. No row when either side is missing.
     """
+    t_fields = ("rolling_12m_production_lb", "rolling_12m_milk_per_cow_lb", "production_yoy_pct")
+    h_fields = ("licensed_herds", "licensed_herds_yoy_pct")
+    t_type = ("struct<month_date:date,rolling_12m_production_lb:double,"
+              "rolling_12m_milk_per_cow_lb:double,production_yoy_pct:double>")
+    h_type = "struct<herds_year:int,licensed_herds:double,licensed_herds_yoy_pct:double>"
+    t_key_type = "struct<_p:int,rolling_12m_production_lb:double,rolling_12m_milk_per_cow_lb:double,production_yoy_pct:double>"
+    h_key_type = "struct<_p:int,licensed_herds:double,licensed_herds_yoy_pct:double>"
     monthly = trends.where(F.col("is_us_total") & F.col("rolling_12m_production_lb").isNotNull()).select(
-        F.col("month_date").alias("_t_key"), F.lit(None).cast("int").alias("_h_key"),
-        F.struct("month_date", "rolling_12m_production_lb", "rolling_12m_milk_per_cow_lb",
-                 "production_yoy_pct").alias("_t"),
-        F.lit(None).cast("struct<herds_year:int,licensed_herds:double,licensed_herds_yoy_pct:double>").alias("_h"),
+        F.struct((-F.unix_date("month_date")).alias("_p"), *t_fields).alias("_t_key"),
+        F.lit(None).cast(h_key_type).alias("_h_key"),
+        F.struct("month_date", *t_fields).alias("_t"),
+        F.lit(None).cast(h_type).alias("_h"),
     )
     yearly = consolidation.where(F.col("is_us_total") & F.col("licensed_herds").isNotNull()).select(
-        F.lit(None).cast("date").alias("_t_key"), F.col("year").alias("_h_key"),
-        F.lit(None).cast(
-            "struct<month_date:date,rolling_12m_production_lb:double,"
-            "rolling_12m_milk_per_cow_lb:double,production_yoy_pct:double>").alias("_t"),
-        F.struct(F.col("year").alias("herds_year"), "licensed_herds", "licensed_herds_yoy_pct").alias("_h"),
+        F.lit(None).cast(t_key_type).alias("_t_key"),
+        F.struct((-F.col("year")).alias("_p"), *h_fields).alias("_h_key"),
+        F.lit(None).cast(t_type).alias("_t"),
+        F.struct(F.col("year").alias("herds_year"), *h_fields).alias("_h"),
     )
     latest = monthly.unionByName(yearly).agg(
-        F.max_by("_t", "_t_key").alias("t"), F.max_by("_h", "_h_key").alias("h")
+        F.min_by("_t", "_t_key").alias("t"), F.min_by("_h", "_h_key").alias("h")
     )
     return latest.where(F.col("t").isNotNull() & F.col("h").isNotNull()).select("t.*", "h.*")
 
