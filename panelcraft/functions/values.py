@@ -28,9 +28,17 @@ def parsed_number(text: str | Column) -> Column:
     return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def month_number(label: str | Column) -> Column:
     """Exact upper-case month label -> 1..12; any other label -> NULL."""
-    label = _col(label)
+    branches = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(MONTH_LABELS, start=1))
+    if isinstance(label, str):
+        # One SQL expression: a single call into the JVM however many branches.
+        return F.expr(f"CAST(CASE {quoted(label)} {branches} END AS INT)")
     expr = None
     for number, name in enumerate(MONTH_LABELS, start=1):
         expr = (F.when(label == name, F.lit(number)) if expr is None

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.functions.values import quoted
 from panelcraft.operators.reports import state_coverage
 
 
@@ -127,53 +128,97 @@ def rule_violations(rule: Rule, relations: Mapping[str, DataFrame]) -> DataFrame
     raise ValueError(f"unknown rule kind {rule.kind!r}")
 
 
-def _row_rule_count(rule: Rule) -> Column:
-    c = F.col(rule.columns[0])
+def _literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def _row_condition(rule: Rule) -> str:
+    """SQL condition true on a row that violates a not-null or range rule."""
+    c = quoted(rule.columns[0])
     if rule.kind == "not_null":
-        return F.count_if(c.isNull())
-    if rule.kind == "accepted_values":
-        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(*rule.values), c))
-    cond = _outside(c, rule.lo, rule.hi)
+        return f"{c} IS NULL"
+    bounds = []
+    if rule.lo is not None:
+        bounds.append(f"{c} < {_literal(rule.lo)}")
+    if rule.hi is not None:
+        bounds.append(f"{c} > {_literal(rule.hi)}")
+    if not bounds:
+        raise ValueError("a range needs a lower or an upper bound")
+    cond = " OR ".join(bounds)
     if rule.where:
-        cond = F.expr(rule.where) & cond
-    return F.count_if(F.coalesce(cond, F.lit(False)))
+        cond = f"({rule.where}) AND ({cond})"
+    return f"coalesce({cond}, false)"
+
 
+def _tally_rows(members: list[tuple[int, Rule]]) -> str:
+    """One SQL expression turning the ``_v<i>`` counts into tally rows."""
+    rows = ", ".join(
+        f"named_struct('rule_id', {i}, 'relation', {_literal(r.relation)}, 'check', {_literal(r.label)}, "
+        f"'columns', {_literal(', '.join(r.columns))}, 'violations', CAST(coalesce(_v{i}, 0) AS BIGINT))"
+        for i, r in members)
+    return f"inline(array({rows}))"
 
-_ROW_RULES = ("not_null", "accepted_values", "accepted_range")
 
+def _relation_pass(df: DataFrame, grain: tuple[int, Rule] | None, rows: list[tuple[int, Rule]],
+                   values: list[tuple[int, Rule]]) -> list[DataFrame]:
+    """All row rules and the grain rule of one relation in one scan.
 
-def _tally_row(rule_id: int, rule: Rule, violations: Column) -> Column:
-    return F.struct(
-        F.lit(rule_id).alias("rule_id"),
-        F.lit(rule.relation).alias("relation"),
-        F.lit(rule.label).alias("check"),
-        F.lit(", ".join(rule.columns)).alias("columns"),
-        violations.cast("bigint").alias("violations"),
-    )
+    With a grain, rows are grouped by it once; each group carries its row
+    count and its per-rule violation counts, and one global aggregate sums
+    them. Value-list rules count distinct offending values, so they are
+    counted in a plain aggregate of their own. Expressions are built as SQL
+    text, one JVM call each.
+    """
+    tallies = []
+    if grain is not None:
+        gid, grule = grain
+        keys = list(grule.columns)
+        per_group = df.groupBy(*keys).agg(
+            F.expr("count(1) AS _n"), *[F.expr(f"count_if({_row_condition(r)}) AS _v{i}") for i, r in rows])
+        repeated = "_n > 1" + (f" AND {quoted(keys[0])} IS NOT NULL" if grule.kind == "unique" else "")
+        totals = per_group.agg(F.expr(f"count_if({repeated}) AS _v{gid}"),
+                               *[F.expr(f"sum(_v{i}) AS _v{i}") for i, _ in rows])
+        tallies.append(totals.selectExpr(_tally_rows([grain, *rows])))
+    elif rows:
+        totals = df.agg(*[F.expr(f"count_if({_row_condition(r)}) AS _v{i}") for i, r in rows])
+        tallies.append(totals.selectExpr(_tally_rows(rows)))
+    if values:
+        def bad(r: Rule) -> str:
+            c = quoted(r.columns[0])
+            listed = ", ".join(_literal(v) for v in r.values)
+            return f"count(DISTINCT CASE WHEN {c} IS NOT NULL AND NOT {c} IN ({listed}) THEN {c} END)"
+        totals = df.agg(*[F.expr(f"{bad(r)} AS _v{i}") for i, r in values])
+        tallies.append(totals.selectExpr(_tally_rows(values)))
+    return tallies
 
 
 def check_summary(rules: Sequence[Rule], relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per rule: rule_id, relation, check, columns, violations, status.
 
     The violation count is the number of rows the rule's check returns (for
-    value lists and grains, the distinct offending values or keys).
+    value lists and grains, the distinct offending values or keys). Each
+    relation is scanned once for its row and grain rules; relationship and
+    business rules add one job each. The parts form a single plan, so Spark
+    runs their stages side by side.
     """
     parts: list[DataFrame] = []
-    row_rules: dict[str, list[tuple[int, Rule]]] = {}
+    per_relation: dict[str, dict] = {}
     for rule_id, rule in enumerate(rules, start=1):
-        if rule.kind in _ROW_RULES:
-            row_rules.setdefault(rule.relation, []).append((rule_id, rule))
-            continue
-        count = rule_violations(rule, relations).agg(F.count(F.lit(1)).alias("_v"))
-        parts.append(count.select(_tally_row(rule_id, rule, F.col("_v")).alias("t")))
-    for relation, members in row_rules.items():
-        agg = relations[relation].agg(*[_row_rule_count(r).alias(f"_v{i}") for i, r in members])
-        rows = F.array(*[_tally_row(i, r, F.col(f"_v{i}")) for i, r in members])
-        parts.append(agg.select(F.explode(rows).alias("t")))
+        slot = per_relation.setdefault(rule.relation, {"grain": None, "rows": [], "values": []})
+        if rule.kind in ("not_null", "accepted_range"):
+            slot["rows"].append((rule_id, rule))
+        elif rule.kind == "accepted_values":
+            slot["values"].append((rule_id, rule))
+        elif rule.kind in ("unique", "unique_combination") and slot["grain"] is None:
+            slot["grain"] = (rule_id, rule)
+        else:
+            count = rule_violations(rule, relations).agg(F.expr(f"count(1) AS _v{rule_id}"))
+            parts.append(count.selectExpr(_tally_rows([(rule_id, rule)])))
+    for relation, slot in per_relation.items():
+        parts += _relation_pass(relations[relation], slot["grain"], slot["rows"], slot["values"])
     tally = parts[0]
     for part in parts[1:]:
-        tally = tally.unionByName(part)
-    tally = tally.select("t.*")
-    return tally.withColumn(
-        "status", F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.lit("fail"))
-    )
+        tally = tally.union(part)
+    return tally.selectExpr("*", "CASE WHEN violations = 0 THEN 'pass' ELSE 'fail' END AS status").orderBy("rule_id")

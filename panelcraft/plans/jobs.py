@@ -33,6 +33,11 @@ MART_EXPORT_NAMES = {
 
 
 # Inputs ------------------------------------------------------------------
+#
+# A job whose intermediate feeds several consumers (a size check, moments,
+# medians, a join, ranks) stores that intermediate once under its own job
+# folder and reads it back, instead of recomputing it from the raw tables for
+# every consumer.
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -47,31 +52,46 @@ def _panel(spark: SparkSession, root: str) -> DataFrame:
     return dairy.monthly_panel(s["stage_production"], s["stage_yield"], s["stage_inventory"])
 
 
+def _stored(df: DataFrame, job: str, name: str) -> DataFrame:
+    return write_table(df, f"{job_dir(df.sparkSession, job)}/intermediate/{name}")
+
+
+def _stored_panel(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return _stored(_panel(spark, root), job, "align_monthly")
+
+
+def _stored_annual(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return _stored(dairy.annual_panel(_panel(spark, root)), job, "annual_panel")
+
+
 def _annual(spark: SparkSession, root: str) -> DataFrame:
     return dairy.annual_panel(_panel(spark, root))
 
 
-def _eligible(spark: SparkSession, root: str) -> DataFrame:
-    return dairy.eligible_peers(_annual(spark, root))
+def _eligible(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
+    annual = _annual(spark, root) if job is None else _stored_annual(spark, root, job)
+    return dairy.eligible_peers(annual)
 
 
-def _with_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    eligible = _eligible(spark, root)
+def _with_benchmark(spark: SparkSession, root: str, job: str) -> DataFrame:
+    eligible = _eligible(spark, root, job)
     return dairy.attach_benchmark(eligible, dairy.peer_benchmark(eligible))
 
 
-def _herds(spark: SparkSession, root: str) -> DataFrame:
+def _herds(spark: SparkSession, root: str, annual: DataFrame | None = None) -> DataFrame:
     s = _staged(spark, root)
-    panel = dairy.monthly_panel(s["stage_production"], s["stage_yield"], s["stage_inventory"])
-    return dairy.herd_counts(s["stage_herds"], dairy.annual_panel(panel))
+    if annual is None:
+        annual = dairy.annual_panel(dairy.monthly_panel(s["stage_production"], s["stage_yield"],
+                                                        s["stage_inventory"]))
+    return dairy.herd_counts(s["stage_herds"], annual)
 
 
 def _trends(spark: SparkSession, root: str) -> DataFrame:
     return dairy.trends_mart(_panel(spark, root))
 
 
-def _ranking(spark: SparkSession, root: str) -> DataFrame:
-    return dairy.ranking_mart(_annual(spark, root))
+def _ranking(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return dairy.ranking_mart(_stored_annual(spark, root, job))
 
 
 def _consolidation(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +109,7 @@ def _specs(spark: SparkSession, root: str) -> DataFrame:
 
 def productivity_ranking(spark: SparkSession, root: str) -> DataFrame:
     """The yearly productivity ranking, computed without storing anything."""
-    return _ranking(spark, root)
+    return _ranking(spark, root, "productivity_ranking")
 
 
 # Cleaning and staging ----------------------------------------------------
@@ -166,7 +186,7 @@ def period_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def annual_panel(spark: SparkSession, root: str) -> DataFrame:
     """The annual panel, stored as an intermediate table."""
-    return write_table(_annual(spark, root), f"{job_dir(spark, 'annual_panel')}/intermediate/annual_panel")
+    return _stored_annual(spark, root, "annual_panel")
 
 
 def herd_size(spark: SparkSession, root: str) -> DataFrame:
@@ -188,18 +208,18 @@ def peer_moments(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_median_mad(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and MAD of annual yield per year."""
-    return dairy.peer_median_mad(_eligible(spark, root))
+    return dairy.peer_median_mad(_eligible(spark, root, "peer_median_mad"))
 
 
 def peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """The yearly benchmark, stored as an intermediate table."""
-    bench = dairy.peer_benchmark(_eligible(spark, root))
-    return write_table(bench, f"{job_dir(spark, 'peer_benchmark')}/intermediate/peer_benchmark")
+    bench = dairy.peer_benchmark(_eligible(spark, root, "peer_benchmark"))
+    return _stored(bench, "peer_benchmark", "peer_benchmark")
 
 
 def attach_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """Eligible peers joined to their year's benchmark."""
-    return _with_benchmark(spark, root)
+    return _with_benchmark(spark, root, "attach_benchmark")
 
 
 _PEER_KEY = (*dairy.GEO, "year", "annual_milk_per_cow_lb")
@@ -207,31 +227,31 @@ _PEER_KEY = (*dairy.GEO, "year", "annual_milk_per_cow_lb")
 
 def zscore(spark: SparkSession, root: str) -> DataFrame:
     """Classical z-score of each peer."""
-    return dairy.scored_peers(_with_benchmark(spark, root)).select(*_PEER_KEY, "per_cow_zscore")
+    return dairy.scored_peers(_with_benchmark(spark, root, "zscore")).select(*_PEER_KEY, "per_cow_zscore")
 
 
 def modified_zscore(spark: SparkSession, root: str) -> DataFrame:
     """MAD-based modified z-score of each peer."""
-    return dairy.scored_peers(_with_benchmark(spark, root)).select(*_PEER_KEY, "per_cow_modified_zscore")
+    return dairy.scored_peers(_with_benchmark(spark, root, "modified_zscore")).select(*_PEER_KEY, "per_cow_modified_zscore")
 
 
 def flag_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Outlier flag of each peer from its classical z-score."""
-    return dairy.scored_peers(_with_benchmark(spark, root)).select(
+    return dairy.scored_peers(_with_benchmark(spark, root, "flag_outliers")).select(
         *_PEER_KEY, "per_cow_zscore", "is_productivity_outlier")
 
 
 def peer_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank of each peer within its year, highest yield first."""
-    ranked = order_stats.rank_and_percentile(_with_benchmark(spark, root), dairy.PEER_GROUP,
+    ranked = order_stats.rank_and_percentile(_with_benchmark(spark, root, "peer_rank"), dairy.PEER_GROUP,
                                              "annual_milk_per_cow_lb", "productivity_rank", None)
     return ranked.select(*_PEER_KEY, "productivity_rank")
 
 
 def peer_percentile(spark: SparkSession, root: str) -> DataFrame:
     """Percentile of each peer within its year."""
-    ranked = order_stats.rank_and_percentile(_with_benchmark(spark, root), dairy.PEER_GROUP,
-                                             "annual_milk_per_cow_lb", None, "per_cow_percentile")
+    ranked = order_stats.rank_and_percentile(_with_benchmark(spark, root, "peer_percentile"),
+                                             dairy.PEER_GROUP, "annual_milk_per_cow_lb", None, "per_cow_percentile")
     return ranked.select(*_PEER_KEY, "per_cow_percentile")
 
 
@@ -303,12 +323,12 @@ def publish_layers(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Ranking rows whose z-score is NULL."""
-    return quality.check_not_null(_ranking(spark, root), "per_cow_zscore")
+    return quality.check_not_null(_ranking(spark, root, "check_not_null"), "per_cow_zscore")
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark years occurring more than once."""
-    return quality.check_unique(dairy.peer_benchmark(_eligible(spark, root)), "year")
+    return quality.check_unique(dairy.peer_benchmark(_eligible(spark, root, "check_unique")), "year")
 
 
 def check_unique_grain(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +393,9 @@ def consolidation_movers(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One-row national headline."""
-    return reports.kpi_snapshot(_trends(spark, root), _consolidation(spark, root))
+    panel = _stored_panel(spark, root, "kpi_snapshot")
+    herds = _herds(spark, root, dairy.annual_panel(panel))
+    return reports.kpi_snapshot(dairy.trends_mart(panel), dairy.consolidation_mart(herds))
 
 
 def list_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +410,7 @@ def pivot_series(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The latest ranked year in rank order."""
-    return reports.latest_leaderboard(_ranking(spark, root))
+    return reports.latest_leaderboard(_ranking(spark, root, "latest_leaderboard"))
 
 
 def national_series(spark: SparkSession, root: str) -> DataFrame:
@@ -460,8 +482,10 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 def export_marts_json(spark: SparkSession, root: str) -> DataFrame:
     """The three marts exported as JSON Lines; rows written per mart."""
     out = job_dir(spark, "export_marts_json")
-    marts = {"build_trends_mart": _trends(spark, root), "build_ranking_mart": _ranking(spark, root),
-             "build_consolidation_mart": _consolidation(spark, root)}
+    panel = _stored_panel(spark, root, "export_marts_json")
+    annual = _stored(dairy.annual_panel(panel), "export_marts_json", "annual_panel")
+    marts = {"build_trends_mart": dairy.trends_mart(panel), "build_ranking_mart": dairy.ranking_mart(annual),
+             "build_consolidation_mart": dairy.consolidation_mart(_herds(spark, root, annual))}
     counts = None
     for key, mart in marts.items():
         name = MART_EXPORT_NAMES[key]

@@ -13,6 +13,16 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Skips recording the Python call site of every DataFrame call, which
+    # costs several driver-to-JVM round trips per column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+# Local runs: one shuffle partition per core already, so coalescing only
+# merges the few partitions there are into single-task stages.
+LOCAL_CONF = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
@@ -52,7 +62,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **LOCAL_CONF}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

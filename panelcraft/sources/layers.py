@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(frames: Mapping[str, DataFrame], max_parallel: int = 8) -> dict[str, DataFrame]:
+    """Store several independent frames at once (path -> frame) and read each back.
+
+    Each write is its own Spark job; submitting them together lets the
+    scheduler run them side by side on free executor slots instead of one
+    after the other.
+    """
+    if len(frames) <= 1:
+        return {path: write_table(df, path) for path, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
+        futures = {path: pool.submit(write_table, df, path) for path, df in frames.items()}
+        return {path: f.result() for path, f in futures.items()}
+
+
 def publish_layers(
     spark: SparkSession,
     layers: Mapping[str, Mapping[str, DataFrame]],
@@ -50,15 +65,18 @@ def publish_layers(
     published: dict[str, DataFrame] = {}
     listing = []
     for layer in LAYERS:
-        for relation, df in layers.get(layer, {}).items():
-            is_view = layer in VIEW_LAYERS
-            if is_view:
+        frames = layers.get(layer, {})
+        is_view = layer in VIEW_LAYERS
+        if is_view:
+            for relation, df in frames.items():
                 df.createOrReplaceTempView(relation)
-                out = spark.table(relation)
-            else:
-                out = write_table(df, f"{root.rstrip('/')}/{layer}/{relation}")
-            published[relation] = out
-            listing.append(out.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                published[relation] = spark.table(relation)
+        else:
+            paths = {relation: f"{root.rstrip('/')}/{layer}/{relation}" for relation in frames}
+            stored = write_tables({paths[r]: df for r, df in frames.items()})
+            published.update({relation: stored[paths[relation]] for relation in frames})
+        for relation in frames:
+            listing.append(published[relation].agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(layer).alias("layer"), F.lit(relation).alias("relation"),
                 F.lit(is_view).alias("is_view"), "n_rows"))
     result = listing[0]
