@@ -55,7 +55,10 @@ def ascending_positions(df: DataFrame, by: Sequence[str], value: str,
     """
     shared_dir(df.sparkSession)
     by = list(by)
-    ordered = df.repartitionByRange(*by, value).sortWithinPartitions(*by, value)
+    # A row id ends the range key so a run of equal values can be split
+    # across partitions instead of landing in one task.
+    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    ordered = keyed.repartitionByRange(*by, value, "_row").sortWithinPartitions(*by, value, "_row").drop("_row")
     tagged = ordered.withColumns(
         {"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
     ).checkpoint(eager=True)

@@ -108,8 +108,11 @@ def _specs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def productivity_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """The yearly productivity ranking, computed without storing anything."""
-    return _ranking(spark, root, "productivity_ranking")
+    """The yearly productivity ranking, computed without storing anything.
+
+    Nothing is written, so several results of this job can be held at once.
+    """
+    return dairy.ranking_mart(_annual(spark, root))
 
 
 # Cleaning and staging ----------------------------------------------------

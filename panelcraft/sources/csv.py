@@ -26,8 +26,16 @@ RAW_ORDER = ("year", "state_alpha", "reference_period_desc")
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
-    """Write a headed CSV dataset, replacing earlier contents."""
-    ordered = df.orderBy(*partition_by, *order_by) if (order_by or partition_by) else df
+    """Write a headed CSV dataset, replacing earlier contents.
+
+    The sort ends with a row id, so a run of identical keys (many copies of
+    one row) can be split across range partitions instead of one task.
+    """
+    if order_by or partition_by:
+        keyed = df.withColumn("_row", F.monotonically_increasing_id())
+        ordered = keyed.orderBy(*partition_by, *order_by, "_row").drop("_row")
+    else:
+        ordered = df
     writer = ordered.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
