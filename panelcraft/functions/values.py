@@ -18,13 +18,32 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(value: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parsed_number_sql(column: str) -> str:
+    """SQL text of ``parsed_number`` for a named column."""
+    cleaned = f"trim(replace({quoted(column)}, ',', ''))"
+    return f"CASE WHEN {cleaned} RLIKE {sql_string(NUMBER_PATTERN)} THEN try_cast({cleaned} AS DOUBLE) END"
+
+
+def month_number_sql(column: str) -> str:
+    """SQL text of ``month_number`` for a named column."""
+    branches = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(MONTH_LABELS, start=1))
+    return f"CAST(CASE {quoted(column)} {branches} END AS INT)"
+
+
 def parsed_number(text: str | Column) -> Column:
     """Published text measure -> double.
 
     Grouping commas are removed and surrounding spaces trimmed. Codes such as
     ``(D)``, ``(NA)`` or ``(Z)`` become NULL, never 0.
     """
-    cleaned = F.trim(F.regexp_replace(_col(text), ",", ""))
+    if isinstance(text, str):
+        return F.expr(parsed_number_sql(text))
+    cleaned = F.trim(F.regexp_replace(text, ",", ""))
     return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
 
 
@@ -35,10 +54,9 @@ def quoted(name: str) -> str:
 
 def month_number(label: str | Column) -> Column:
     """Exact upper-case month label -> 1..12; any other label -> NULL."""
-    branches = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(MONTH_LABELS, start=1))
     if isinstance(label, str):
         # One SQL expression: a single call into the JVM however many branches.
-        return F.expr(f"CAST(CASE {quoted(label)} {branches} END AS INT)")
+        return F.expr(month_number_sql(label))
     expr = None
     for number, name in enumerate(MONTH_LABELS, start=1):
         expr = (F.when(label == name, F.lit(number)) if expr is None

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.functions.values import ratio
+from panelcraft.functions.values import quoted, ratio
 
 # Lookup tables at most this many rows are broadcast; larger ones are joined
 # by shuffle. A row count is checked first, so the broadcast never grows with
@@ -24,13 +24,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def pick(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Project to ``columns`` in one SQL select."""
+    return df.selectExpr(*[quoted(c) for c in columns])
+
+
 def key_spine(frames: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     """Distinct union of the key and descriptor columns of several series.
 
     NULLs compare equal for distinctness, so one code with two spellings of its
     name in one period gives two spine rows.
     """
-    parts = [f.select(*columns).distinct() for f in frames]
+    parts = [pick(f, columns).distinct() for f in frames]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
@@ -49,7 +54,7 @@ def align_series(
     """
     panel = spine
     for frame, measure in series:
-        panel = panel.join(frame.select(*keys, measure), on=list(keys), how="left")
+        panel = panel.join(pick(frame, [*keys, measure]), on=list(keys), how="left")
     return panel
 
 

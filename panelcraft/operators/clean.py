@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.functions.values import MONTH_LABELS, first_of_month, month_number, parsed_number
+from panelcraft.functions.values import (
+    MONTH_LABELS, first_of_month, month_number, month_number_sql, parsed_number, parsed_number_sql, quoted,
+)
 
 
 def parse_measure(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -51,29 +53,41 @@ def flag_rollup_rows(
 def filter_grain(df: DataFrame, grain: str, label: str = "reference_period_desc") -> DataFrame:
     """Keep one grain: ``monthly`` keeps the twelve month labels, ``annual`` keeps ``YEAR``."""
     if grain == "monthly":
-        return df.where(F.col(label).isin(*MONTH_LABELS))
+        return df.where(F.expr(_month_filter(label)))
     if grain == "annual":
         return df.where(F.col(label) == F.lit("YEAR"))
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def _month_filter(label: str) -> str:
+    return f"{quoted(label)} IN ({', '.join(repr(m) for m in MONTH_LABELS)})"
+
+
+def _flags(entity: str, total: str, residual: str) -> list[str]:
+    return [f"{quoted(entity)} = '{total}' AS is_us_total", f"{quoted(entity)} = '{residual}' AS is_other_states"]
+
+
 def stage_monthly(
     raw: DataFrame,
     measure: str,
     value: str = "value",
     keep: Sequence[str] = ("short_desc", "unit_desc"),
+    label: str = "reference_period_desc",
+    total: str = "US",
+    residual: str = "OT",
 ) -> DataFrame:
     """Stage one monthly series: parse, map months, flag rollups, keep monthly rows.
 
     Rows are never merged or dropped for a NULL measure; quarterly and yearly
-    rows are dropped because they carry no month.
+    rows are dropped because they carry no month. The label filter is stated
+    directly so it reaches the Parquet scan, and the projection is one SQL
+    select.
     """
-    # The label filter is stated directly so it reaches the Parquet scan.
-    staged = parse_period(raw.where(F.col("reference_period_desc").isin(*MONTH_LABELS)))
-    staged = flag_rollup_rows(parse_measure(staged, value, measure))
-    return staged.select(
-        "year", "month_num", "month_date", "state_alpha", "state_name", "state_fips",
-        "is_us_total", "is_other_states", measure, *keep,
+    month = month_number_sql(label)
+    return raw.where(F.expr(_month_filter(label))).selectExpr(
+        "year", f"{month} AS month_num", f"make_date(year, {month}, 1) AS month_date",
+        "state_alpha", "state_name", "state_fips", *_flags("state_alpha", total, residual),
+        f"{parsed_number_sql(value)} AS {quoted(measure)}", *[quoted(k) for k in keep],
     )
 
 
@@ -82,10 +96,12 @@ def stage_annual(
     measure: str,
     value: str = "value",
     keep: Sequence[str] = ("short_desc", "unit_desc"),
+    label: str = "reference_period_desc",
+    total: str = "US",
+    residual: str = "OT",
 ) -> DataFrame:
     """Stage one yearly series: keep ``YEAR`` rows, parse, flag rollups."""
-    staged = flag_rollup_rows(parse_measure(filter_grain(raw, "annual"), value, measure))
-    return staged.select(
-        "year", "state_alpha", "state_name", "state_fips", "is_us_total", "is_other_states",
-        measure, *keep,
+    return raw.where(F.expr(f"{quoted(label)} = 'YEAR'")).selectExpr(
+        "year", "state_alpha", "state_name", "state_fips", *_flags("state_alpha", total, residual),
+        f"{parsed_number_sql(value)} AS {quoted(measure)}", *[quoted(k) for k in keep],
     )

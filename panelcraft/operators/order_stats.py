@@ -45,20 +45,23 @@ def choose_method(df: DataFrame, by: Sequence[str], method: str = "auto",
     return "window" if largest_group(df, by) <= max_group_rows else "distributed"
 
 
-def ascending_positions(df: DataFrame, by: Sequence[str], value: str,
+def ascending_positions(df: DataFrame, by: Sequence[str], value: str | Sequence[str],
                         pos_out: str = "_pos", size_out: str = "_n") -> DataFrame:
     """0-based position of each row in its group's ascending order of ``value``.
 
-    Also adds ``size_out``, the group's row count. Ties take an arbitrary but
-    fixed order. Work is spread by value inside each group, so one group may
-    hold any share of the rows.
+    ``value`` may be several columns (NULLs sort last). Also adds
+    ``size_out``, the group's row count. Ties take an arbitrary but fixed
+    order. Work is spread by value inside each group, so one group may hold
+    any share of the rows.
     """
     shared_dir(df.sparkSession)
     by = list(by)
+    order = [value] if isinstance(value, str) else list(value)
     # A row id ends the range key so a run of equal values can be split
     # across partitions instead of landing in one task.
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    ordered = keyed.repartitionByRange(*by, value, "_row").sortWithinPartitions(*by, value, "_row").drop("_row")
+    key = [F.col(c).asc_nulls_last() for c in (*by, *order)] + [F.col("_row")]
+    ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key).drop("_row")
     tagged = ordered.withColumns(
         {"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
     ).checkpoint(eager=True)

@@ -54,7 +54,7 @@ def build_trends_mart(spark: SparkSession, raw: Mapping[str, DataFrame], out: st
     """Staging views -> stored monthly panel -> stored trends mart -> checks."""
     staged = expose_staging(spark, raw)
     panel = write_table(_monthly(staged), f"{out}/intermediate/align_monthly")
-    mart = write_table(dairy.trends_mart(panel), f"{out}/marts/build_trends_mart")
+    mart = write_table(dairy.trends_mart(panel, method="auto"), f"{out}/marts/build_trends_mart")
     tables = {"align_monthly": panel, "build_trends_mart": mart}
     return BuildResult(tables, run_checks({**raw, **staged, **tables}, out))
 
@@ -83,7 +83,7 @@ def build_consolidation_mart(spark: SparkSession, raw: Mapping[str, DataFrame],
     panel = write_table(_monthly(staged), f"{out}/intermediate/align_monthly")
     annual = write_table(dairy.annual_panel(panel), f"{out}/intermediate/annual_panel")
     herds = write_table(dairy.herd_counts(staged["stage_herds"], annual), f"{out}/intermediate/herd_size")
-    mart = write_table(dairy.consolidation_mart(herds), f"{out}/marts/build_consolidation_mart")
+    mart = write_table(dairy.consolidation_mart(herds, method="auto"), f"{out}/marts/build_consolidation_mart")
     tables = {"align_monthly": panel, "annual_panel": annual, "herd_size": herds,
               "build_consolidation_mart": mart}
     return BuildResult(tables, run_checks({**raw, **staged, **tables}, out))
@@ -114,9 +114,9 @@ def full_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str,
         if gate.where(F.col("status") == "fail").limit(1).count():
             raise PublicationBlocked("an upstream check failed; the marts were not published")
     marts, listing_marts = publish_layers(spark, {"marts": {
-        "build_trends_mart": dairy.trends_mart(panel),
+        "build_trends_mart": dairy.trends_mart(panel, method=method),
         "build_ranking_mart": dairy.ranking_mart(annual, mid["peer_benchmark"], method=method),
-        "build_consolidation_mart": dairy.consolidation_mart(mid["herd_size"]),
+        "build_consolidation_mart": dairy.consolidation_mart(mid["herd_size"], method=method),
     }}, out)
     relations = {**upstream, **marts}
     checks = run_checks(relations, out)
@@ -138,14 +138,14 @@ def ingest_landed_pulls(spark: SparkSession, state_pull: DataFrame, national_pul
     """
     landed = ingest.union_geo_levels(state_pull, national_pull)
     audit = write_table(ingest.audit_extract_volume(landed, specs), f"{out}/ingest/audit")
-    drift = write_table(ingest.match_drifted_labels(landed, specs), f"{out}/ingest/drifted_labels")
+    drift = write_table(ingest.match_drifted_labels(landed, specs, audit=audit), f"{out}/ingest/drifted_labels")
     resolved = ingest.resolve_specs(specs, drift)
     extracted = ingest.extract_series(landed, resolved)
     conformed = ingest.conform_columns(
         extracted.drop("spec_id"), ("series_name", *RAW_COLUMNS), ingest_aliases())
     write_csv(conformed, f"{out}/raw", ("year", "state_alpha", "reference_period_desc"), ("series_name",))
     schema = StructType([*RAW_SCHEMA.fields, StructField("series_name", StringType())])
-    written = read_raw_csv(spark, f"{out}/raw", schema).select("series_name", *RAW_COLUMNS)
+    written = read_raw_csv(spark, f"{out}/raw", schema, by_header=False).select("series_name", *RAW_COLUMNS)
     counts = written.groupBy("series_name").agg(F.count(F.lit(1)).alias("rows_written"))
     report = specs.select("spec_id", "series_name", "short_desc").join(counts, "series_name", "left").select(
         "spec_id", "series_name", "short_desc", F.coalesce("rows_written", F.lit(0)).alias("rows_written"))

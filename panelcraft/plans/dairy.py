@@ -123,7 +123,7 @@ def monthly_panel(production: DataFrame, yields: DataFrame, inventory: DataFrame
         [(production, "milk_production_lb"), (yields, "milk_per_cow_lb"), (inventory, "milk_cow_head")],
         MONTH_KEYS,
     )
-    return panel.select(*PANEL_COLUMNS)
+    return align.pick(panel, PANEL_COLUMNS)
 
 
 ANNUAL_SUMS = {"annual_production_lb": "milk_production_lb", "annual_milk_per_cow_lb": "milk_per_cow_lb"}
@@ -142,8 +142,8 @@ def period_completeness(panel: DataFrame) -> DataFrame:
 
 def annual_panel(panel: DataFrame) -> DataFrame:
     """Annual rollup and completeness of each state-year, in one aggregate."""
-    return rollup.rollup_with_completeness(panel, ANNUAL_KEYS, ANNUAL_SUMS, ANNUAL_MEANS).select(
-        *ANNUAL_COLUMNS)
+    return align.pick(rollup.rollup_with_completeness(panel, ANNUAL_KEYS, ANNUAL_SUMS, ANNUAL_MEANS),
+                      ANNUAL_COLUMNS)
 
 
 def eligible_peers(annual: DataFrame) -> DataFrame:
@@ -170,14 +170,14 @@ def peer_benchmark(eligible: DataFrame, method: str = "auto") -> DataFrame:
 def attach_benchmark(eligible: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each eligible peer with its year's benchmark; years without one drop out."""
     joined = peers.attach_benchmark(eligible, benchmark.select(*BENCHMARK_COLUMNS), PEER_GROUP)
-    return joined.select(*PEER_COLUMNS)
+    return align.pick(joined, PEER_COLUMNS)
 
 
 def herd_counts(herds: DataFrame, annual: DataFrame) -> DataFrame:
     """Staged herds with average inventory attached and cows per herd."""
     joined = align.attach_ratio(herds, annual, ("state_alpha", "year"), "avg_milk_cow_head",
                                 "cows_per_herd", "avg_milk_cow_head", "licensed_herds")
-    return joined.select(*HERD_COLUMNS)
+    return align.pick(joined, HERD_COLUMNS)
 
 
 # Marts -------------------------------------------------------------------
@@ -188,23 +188,34 @@ MONTH_TIEBREAK = ("state_name", "state_fips", "month_num", "year", "is_us_total"
 YEAR_TIEBREAK = ("state_name", "state_fips", "is_us_total", "is_other_states", "licensed_herds",
                  "avg_milk_cow_head", "cows_per_herd")
 
-def yoy_monthly(panel: DataFrame) -> DataFrame:
-    return trends.yoy_monthly(panel, "state_alpha", "month_date", {
-        "milk_production_lb": ("production_lb_yoy", "production_yoy_pct"),
-        "milk_per_cow_lb": ("per_cow_lb_yoy", "per_cow_yoy_pct"),
-    }, MONTH_TIEBREAK)
+MONTHLY_CHANGES = {
+    "milk_production_lb": ("production_lb_yoy", "production_yoy_pct"),
+    "milk_per_cow_lb": ("per_cow_lb_yoy", "per_cow_yoy_pct"),
+}
+MONTHLY_SUMS = {
+    "milk_production_lb": "rolling_12m_production_lb",
+    "milk_per_cow_lb": "rolling_12m_milk_per_cow_lb",
+}
+
 
+def yoy_monthly(panel: DataFrame, method: str = "window") -> DataFrame:
+    return trends.yoy_monthly(panel, "state_alpha", "month_date", MONTHLY_CHANGES, MONTH_TIEBREAK, method)
 
-def trailing_12m(panel: DataFrame) -> DataFrame:
-    return trends.trailing_sum(panel, "state_alpha", "month_date", {
-        "milk_production_lb": "rolling_12m_production_lb",
-        "milk_per_cow_lb": "rolling_12m_milk_per_cow_lb",
-    }, n=12, tiebreak=MONTH_TIEBREAK)
 
+def trailing_12m(panel: DataFrame, method: str = "window") -> DataFrame:
+    return trends.trailing_sum(panel, "state_alpha", "month_date", MONTHLY_SUMS, n=12,
+                               tiebreak=MONTH_TIEBREAK, method=method)
 
-def trends_mart(panel: DataFrame) -> DataFrame:
-    """Monthly panel with year-over-year change and trailing twelve-row sums."""
-    return trailing_12m(yoy_monthly(panel)).select(*TRENDS_COLUMNS)
+
+def trends_mart(panel: DataFrame, method: str = "window") -> DataFrame:
+    """Monthly panel with year-over-year change and trailing twelve-row sums.
+
+    ``method`` picks how each state's series is ordered (see ``trends``);
+    ``auto`` checks the longest series first.
+    """
+    marked = trends.positional_changes(panel, "state_alpha", "month_date", lags=MONTHLY_CHANGES, offset=12,
+                                       sums=MONTHLY_SUMS, n=12, tiebreak=MONTH_TIEBREAK, method=method)
+    return align.pick(marked, TRENDS_COLUMNS)
 
 
 def scored_peers(with_benchmark: DataFrame) -> DataFrame:
@@ -229,24 +240,30 @@ def ranking_mart(annual: DataFrame, benchmark: DataFrame | None = None, method:
     scored = scored_peers(attach_benchmark(eligible, benchmark))
     ranked = order_stats.rank_and_percentile(
         scored, PEER_GROUP, "annual_milk_per_cow_lb", "productivity_rank", "per_cow_percentile", method=method)
-    return ranked.select(*RANKING_COLUMNS)
+    return align.pick(ranked, RANKING_COLUMNS)
+
+
+HERD_CHANGES = {
+    "licensed_herds": ("licensed_herds_yoy", "licensed_herds_yoy_pct"),
+    "cows_per_herd": (None, "cows_per_herd_yoy_pct"),
+}
 
 
-def yoy_annual(herd: DataFrame) -> DataFrame:
-    return trends.yoy_annual(herd, "state_alpha", "year", {
-        "licensed_herds": ("licensed_herds_yoy", "licensed_herds_yoy_pct"),
-        "cows_per_herd": (None, "cows_per_herd_yoy_pct"),
-    }, YEAR_TIEBREAK)
+def yoy_annual(herd: DataFrame, method: str = "window") -> DataFrame:
+    return trends.yoy_annual(herd, "state_alpha", "year", HERD_CHANGES, YEAR_TIEBREAK, method)
 
 
-def baseline_index(herd: DataFrame) -> DataFrame:
+def baseline_index(herd: DataFrame, method: str = "window") -> DataFrame:
     return trends.baseline_index(herd, "state_alpha", "year", "licensed_herds", "herds_index_2015",
-                                 tiebreak=YEAR_TIEBREAK)
+                                 tiebreak=YEAR_TIEBREAK, method=method)
 
 
-def consolidation_mart(herd: DataFrame) -> DataFrame:
+def consolidation_mart(herd: DataFrame, method: str = "window") -> DataFrame:
     """Herd counts with year-over-year change and index to each state's first row."""
-    return baseline_index(yoy_annual(herd)).select(*CONSOLIDATION_COLUMNS)
+    marked = trends.positional_changes(herd, "state_alpha", "year", lags=HERD_CHANGES, offset=1,
+                                       firsts={"licensed_herds": "herds_index_2015"},
+                                       tiebreak=YEAR_TIEBREAK, method=method)
+    return align.pick(marked, CONSOLIDATION_COLUMNS)
 
 
 # Checks ------------------------------------------------------------------

@@ -86,16 +86,21 @@ def _herds(spark: SparkSession, root: str, annual: DataFrame | None = None) -> D
     return dairy.herd_counts(s["stage_herds"], annual)
 
 
-def _trends(spark: SparkSession, root: str) -> DataFrame:
-    return dairy.trends_mart(_panel(spark, root))
+def _trends(spark: SparkSession, root: str, job: str) -> DataFrame:
+    # The panel is stored so the series-length check of ``auto`` reads it cheaply.
+    return dairy.trends_mart(_stored_panel(spark, root, job), method="auto")
 
 
 def _ranking(spark: SparkSession, root: str, job: str) -> DataFrame:
     return dairy.ranking_mart(_stored_annual(spark, root, job))
 
 
-def _consolidation(spark: SparkSession, root: str) -> DataFrame:
-    return dairy.consolidation_mart(_herds(spark, root))
+def _stored_herds(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return _stored(_herds(spark, root), job, "herd_size")
+
+
+def _consolidation(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return dairy.consolidation_mart(_stored_herds(spark, root, job), method="auto")
 
 
 def _landed(spark: SparkSession, root: str) -> DataFrame:
@@ -262,22 +267,22 @@ def peer_percentile(spark: SparkSession, root: str) -> DataFrame:
 
 def yoy_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly panel with year-over-year change of production and yield."""
-    return dairy.yoy_monthly(_panel(spark, root))
+    return dairy.yoy_monthly(_stored_panel(spark, root, "yoy_monthly"), method="auto")
 
 
 def trailing_12m(spark: SparkSession, root: str) -> DataFrame:
     """Monthly panel with trailing twelve-row sums."""
-    return dairy.trailing_12m(_panel(spark, root))
+    return dairy.trailing_12m(_stored_panel(spark, root, "trailing_12m"), method="auto")
 
 
 def yoy_annual(spark: SparkSession, root: str) -> DataFrame:
     """Herd counts with change against the previous row."""
-    return dairy.yoy_annual(_herds(spark, root))
+    return dairy.yoy_annual(_stored_herds(spark, root, "yoy_annual"), method="auto")
 
 
 def baseline_index(spark: SparkSession, root: str) -> DataFrame:
     """Herd counts indexed to each state's first row."""
-    return dairy.baseline_index(_herds(spark, root))
+    return dairy.baseline_index(_stored_herds(spark, root, "baseline_index"), method="auto")
 
 
 # Marts -------------------------------------------------------------------
@@ -347,7 +352,8 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
     """Consolidation rows with herd size outside 0..5000."""
-    return quality.check_accepted_range(_consolidation(spark, root), "cows_per_herd", 0, dairy.HERD_SIZE_MAX)
+    mart = _consolidation(spark, root, "check_accepted_range")
+    return quality.check_accepted_range(mart, "cows_per_herd", 0, dairy.HERD_SIZE_MAX)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
@@ -359,12 +365,12 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def check_yield_band(spark: SparkSession, root: str) -> DataFrame:
     """State-months with yield outside 1200..2600 lb per cow."""
-    return dairy.check_yield_band(_trends(spark, root))
+    return dairy.check_yield_band(_trends(spark, root, "check_yield_band"))
 
 
 def check_herd_size(spark: SparkSession, root: str) -> DataFrame:
     """State-years with herd size not positive or above 5000."""
-    return dairy.check_herd_size(_consolidation(spark, root))
+    return dairy.check_herd_size(_consolidation(spark, root, "check_herd_size"))
 
 
 def check_total_reconciles(spark: SparkSession, root: str) -> DataFrame:
@@ -386,29 +392,31 @@ def check_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_period(spark: SparkSession, root: str) -> DataFrame:
     """Consolidation rows of the latest year with a herd figure."""
-    return latest_rows(_consolidation(spark, root), "year", F.col("licensed_herds").isNotNull())
+    mart = _consolidation(spark, root, "latest_period")
+    return latest_rows(mart, "year", F.col("licensed_herds").isNotNull())
 
 
 def consolidation_movers(spark: SparkSession, root: str) -> DataFrame:
     """Real states of the latest herd year, steepest consolidation first."""
-    return reports.consolidation_movers(_consolidation(spark, root))
+    return reports.consolidation_movers(_consolidation(spark, root, "consolidation_movers"))
 
 
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One-row national headline."""
     panel = _stored_panel(spark, root, "kpi_snapshot")
-    herds = _herds(spark, root, dairy.annual_panel(panel))
-    return reports.kpi_snapshot(dairy.trends_mart(panel), dairy.consolidation_mart(herds))
+    herds = _stored(_herds(spark, root, dairy.annual_panel(panel)), "kpi_snapshot", "herd_size")
+    return reports.kpi_snapshot(dairy.trends_mart(panel, method="auto"),
+                                dairy.consolidation_mart(herds, method="auto"))
 
 
 def list_entities(spark: SparkSession, root: str) -> DataFrame:
     """Sorted non-national state codes of the trends mart."""
-    return reports.list_entities(_trends(spark, root))
+    return reports.list_entities(_trends(spark, root, "list_entities"))
 
 
 def pivot_series(spark: SparkSession, root: str) -> DataFrame:
     """Monthly production of the chosen states side by side."""
-    return reports.pivot_series(_trends(spark, root), PIVOT_STATES, "milk_production_lb")
+    return reports.pivot_series(_trends(spark, root, "pivot_series"), PIVOT_STATES, "milk_production_lb")
 
 
 def latest_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -418,12 +426,12 @@ def latest_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def national_series(spark: SparkSession, root: str) -> DataFrame:
     """National herds and herd size by year."""
-    return reports.national_series(_consolidation(spark, root))
+    return reports.national_series(_consolidation(spark, root, "national_series"))
 
 
 def labelled_report(spark: SparkSession, root: str) -> DataFrame:
     """Trends mart with display labels."""
-    return reports.labelled_report(_trends(spark, root))
+    return reports.labelled_report(_trends(spark, root, "labelled_report"))
 
 
 # Ingest and export -------------------------------------------------------
@@ -478,7 +486,7 @@ def ingest_landed_pulls(spark: SparkSession, root: str) -> DataFrame:
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
     """Trends mart exported as JSON Lines and read back."""
-    return json_io.export_json(_trends(spark, root),
+    return json_io.export_json(_trends(spark, root, "export_json"),
                                f"{job_dir(spark, 'export_json')}/{MART_EXPORT_NAMES['build_trends_mart']}")
 
 
@@ -487,8 +495,10 @@ def export_marts_json(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "export_marts_json")
     panel = _stored_panel(spark, root, "export_marts_json")
     annual = _stored(dairy.annual_panel(panel), "export_marts_json", "annual_panel")
-    marts = {"build_trends_mart": dairy.trends_mart(panel), "build_ranking_mart": dairy.ranking_mart(annual),
-             "build_consolidation_mart": dairy.consolidation_mart(_herds(spark, root, annual))}
+    herds = _stored(_herds(spark, root, annual), "export_marts_json", "herd_size")
+    marts = {"build_trends_mart": dairy.trends_mart(panel, method="auto"),
+             "build_ranking_mart": dairy.ranking_mart(annual),
+             "build_consolidation_mart": dairy.consolidation_mart(herds, method="auto")}
     counts = None
     for key, mart in marts.items():
         name = MART_EXPORT_NAMES[key]

@@ -62,12 +62,14 @@ def header_schema(spark: SparkSession, path: str, schema: StructType) -> StructT
     return StructType([known.get(name, StructField(name, StringType())) for name in header])
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA,
+                 by_header: bool = True) -> DataFrame:
     """Load a headed raw CSV with pinned types, taking columns by header name.
 
     Empty fields read as NULL; quoted commas, leading zeros and surrounding
-    spaces are kept.
+    spaces are kept. With ``by_header=False`` the file is known to be in
+    schema order (it was written so), and the header is only validated.
     """
-    pinned = header_schema(spark, path, schema)
+    pinned = header_schema(spark, path, schema) if by_header else schema
     df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(pinned).csv(path)
     return df.select(*[F.col(f.name) for f in schema.fields if f.name in pinned.fieldNames()])

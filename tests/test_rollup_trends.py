@@ -61,3 +61,26 @@ def test_results_do_not_depend_on_partition_count(spark):
     one = sorted(map(tuple, dairy.trends_mart(df.repartition(1)).collect()), key=repr)
     many = sorted(map(tuple, dairy.trends_mart(df.repartition(7)).collect()), key=repr)
     assert one == many
+
+
+def test_distributed_series_match_window_series_on_a_hot_entity(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        d = month(2015 + i // 12 % 10, i % 12 + 1)
+        value = None if i % 17 == 0 else float(rng.randint(0, 5))
+        rows.append(("HOT", d, value, float(rng.randint(1, 3)), 1.0))
+    rows += [("HOT", month(2016, 3), 7.0, 1.0, 1.0)] * 40
+    rows += [(s, month(2020, m), float(m), None, 1.0) for s in ("AA", "BB") for m in range(1, 13) if m != 6]
+    df = panel(spark, rows).repartition(5)
+    window = sorted(map(tuple, dairy.trends_mart(df, method="window").collect()), key=repr)
+    spread = sorted(map(tuple, dairy.trends_mart(df, method="distributed").collect()), key=repr)
+    assert window == spread
+
+    herd_rows = [("HOT", 2000 + i % 20, float(rng.randint(0, 4)) if i % 7 else None, float(i % 3)) for i in range(300)]
+    herd_rows += [("CC", 2015, 0.0, None), ("CC", 2016, 5.0, 2.0)]
+    h = herds(spark, herd_rows).repartition(4)
+    window = sorted(map(tuple, dairy.consolidation_mart(h, method="window").collect()), key=repr)
+    spread = sorted(map(tuple, dairy.consolidation_mart(h, method="distributed").collect()), key=repr)
+    assert window == spread
