@@ -1,4 +1,5 @@
-"""Reports over the marts: latest-period views, headline figures, pivots, labels."""
+"""Reports over the panel and marts: coverage, shares, seasonality, latest-period views,
+headline figures, pivots, labels."""
 
 from __future__ import annotations
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions.labels import month_label, signed_percent_label, weight_label
 from panelcraft.functions.values import ratio
-from panelcraft.operators.align import latest_period
+from panelcraft.operators import order_stats
+from panelcraft.operators.align import broadcast_if_small, join_null_safe, latest_period
 
 
 def state_coverage(
@@ -35,6 +37,55 @@ def state_coverage(
     ).select(period, parts_out, total_out, ratio_out, flag_out)
 
 
+def share_of_total(
+    panel: DataFrame, period: str = "month_date", measure: str = "milk_production_lb",
+    national: str = "is_us_total", columns: Sequence[str] = ("state_alpha", "state_name", "state_fips", "year"),
+    total_out: str = "us_production_lb", share_out: str = "share_of_national", rank_out: str = "share_rank",
+    method: str = "auto",
+) -> DataFrame:
+    """Each non-national row's measure as a fraction of its period's national figure, ranked.
+
+    The national figure of a period is its largest national value, so a
+    repeated national row never multiplies the entity rows. Periods without a
+    positive national figure and rows without a measure are absent. Rank is
+    highest share first within the period, ties sharing a rank and leaving
+    gaps. The per-period totals are one row per period; they are broadcast
+    only after a row-count check. The rank spreads a period holding a large
+    share of all rows over many tasks (``order_stats``).
+    """
+    present = panel.where(F.col(measure).isNotNull())
+    totals = (present.where(F.col(national) == F.lit(True)).groupBy(period)
+              .agg(F.max(measure).alias(total_out)).where(F.col(total_out) > 0))
+    parts = present.where(F.col(national) == F.lit(False)).select(*columns, period, measure)
+    joined = parts.join(broadcast_if_small(totals), on=period, how="inner")
+    shares = joined.withColumn(share_out, F.col(measure) / F.col(total_out))
+    ranked = order_stats.rank_and_percentile(shares, [period], share_out, rank_out, None, method=method)
+    return ranked.select(*columns, period, measure, total_out, share_out, rank_out)
+
+
+def seasonal_profile(
+    panel: DataFrame, entity: str = "state_alpha", season: str = "month_num",
+    measure: str = "milk_production_lb", count_out: str = "n_months", mean_out: str = "avg_production_lb",
+    index_out: str = "seasonal_index", base: float = 100.0,
+) -> DataFrame:
+    """Mean measure per entity and calendar month, indexed to the entity's mean month.
+
+    ``index_out`` is ``base`` x the calendar month's mean / the mean of all
+    the entity's rows with a measure (NULL for a zero mean). Both means come
+    from one partially aggregated (entity, month) table, so the input is read
+    and shuffled once whatever the share of rows one entity holds.
+    """
+    by_month = (panel.where(F.col(measure).isNotNull()).groupBy(entity, season)
+                .agg(F.count(measure).alias(count_out), F.sum(measure).alias("_total")))
+    by_entity = by_month.groupBy(entity).agg((F.sum("_total") / F.sum(count_out)).alias("_entity_mean"))
+    joined = join_null_safe(by_month, by_entity, [entity], "inner")
+    mean = F.col("_total") / F.col(count_out)
+    return joined.select(
+        entity, season, count_out, mean.alias(mean_out),
+        ratio(F.lit(base) * mean, F.col("_entity_mean")).alias(index_out),
+    )
+
+
 def real_entities(df: DataFrame, flags: Sequence[str] = ("is_us_total", "is_other_states")) -> Column:
     cond = None
     for flag in flags:

@@ -338,6 +338,16 @@ def state_coverage_by_month(panel: DataFrame) -> DataFrame:
     return reports.state_coverage(panel, *COVERAGE_BAND)
 
 
+def state_share_of_national(panel: DataFrame, method: str = "auto") -> DataFrame:
+    """Each state's monthly production as a share of the national figure, ranked per month."""
+    return reports.share_of_total(panel, method=method)
+
+
+def seasonal_profile(panel: DataFrame) -> DataFrame:
+    """Mean production per state and calendar month, indexed to the state's mean month."""
+    return reports.seasonal_profile(panel)
+
+
 def check_total_reconciles(panel: DataFrame) -> DataFrame:
     """Months where the states' share of national production leaves the band."""
     return quality.check_total_reconciles(panel, *COVERAGE_BAND)

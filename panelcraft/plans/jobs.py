@@ -383,6 +383,16 @@ def state_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
     return dairy.state_coverage_by_month(_panel(spark, root))
 
 
+def state_share_of_national(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's monthly production as a share of the national figure, ranked per month."""
+    return dairy.state_share_of_national(_stored_panel(spark, root, "state_share_of_national"))
+
+
+def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean production per state and calendar month, indexed to the state's mean month."""
+    return dairy.seasonal_profile(_panel(spark, root))
+
+
 def check_summary(spark: SparkSession, root: str) -> DataFrame:
     """Tally of every declared check and business rule over a full build."""
     return build.full_build(spark, read_raw_tables(spark, root), job_dir(spark, "check_summary")).checks

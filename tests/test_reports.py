@@ -68,3 +68,33 @@ def test_labelled_report_columns(spark):
     out = reports.labelled_report(dairy.trends_mart(panel(spark, rows))).collect()[0]
     assert (out.production_label, out.rolling_label, out.yoy_label, out.month_label) == \
         ("62.6M lb", "—", "—", "Mar 2024")
+
+
+def test_share_of_national_uses_one_national_figure_per_month(spark):
+    rows = [("US", month(2020, 1), 100.0, 1.0, 1.0), ("US", month(2020, 1), 80.0, 1.0, 1.0),
+            ("AA", month(2020, 1), 50.0, 1.0, 1.0), ("BB", month(2020, 1), 50.0, 1.0, 1.0),
+            ("CC", month(2020, 1), 10.0, 1.0, 1.0), ("DD", month(2020, 1), None, 1.0, 1.0),
+            ("US", month(2020, 2), 0.0, 1.0, 1.0), ("AA", month(2020, 2), 5.0, 1.0, 1.0),
+            ("AA", month(2020, 3), 5.0, 1.0, 1.0)]
+    got = sorted((r.state_alpha, r.month_date.month, r.share_of_national, r.share_rank)
+                 for r in reports.share_of_total(panel(spark, rows)).collect())
+    # A zero national figure and a month without one give no shares; ties share a rank.
+    assert got == [("AA", 1, 0.5, 1), ("BB", 1, 0.5, 1), ("CC", 1, 0.1, 3)]
+
+
+def test_share_ranks_agree_on_a_hot_month(spark):
+    rows = [("US", month(2020, 1), 1000.0, 1.0, 1.0)]
+    rows += [(f"S{i % 37}", month(2020, 1), float(i % 11), 1.0, 1.0) for i in range(500)]
+    rows += [("AA", month(2020, 2), 1.0, 1.0, 1.0), ("US", month(2020, 2), 4.0, 1.0, 1.0)]
+    df = panel(spark, rows).repartition(6)
+    window = sorted(map(tuple, reports.share_of_total(df, method="window").collect()), key=repr)
+    spread = sorted(map(tuple, reports.share_of_total(df, method="distributed").collect()), key=repr)
+    assert window == spread and len(window) == 501
+
+
+def test_seasonal_profile_skips_missing_months_and_zero_means(spark):
+    rows = [("AA", month(2019, 1), 10.0, 1.0, 1.0), ("AA", month(2020, 1), 30.0, 1.0, 1.0),
+            ("AA", month(2020, 2), 20.0, 1.0, 1.0), ("AA", month(2020, 3), None, 1.0, 1.0),
+            ("ZZ", month(2020, 1), 0.0, 1.0, 1.0)]
+    got = sorted(tuple(r) for r in reports.seasonal_profile(panel(spark, rows)).collect())
+    assert got == [("AA", 1, 2, 20.0, 100.0), ("AA", 2, 1, 20.0, 100.0), ("ZZ", 1, 1, 0.0, None)]
