@@ -58,13 +58,16 @@ def align_series(
     return panel
 
 
-def cluster(frames: Sequence[DataFrame], entity: str) -> list[DataFrame]:
-    """Hash-partition each frame by ``entity``.
-
-    Distinct keys, equi-joins and windows that all include ``entity`` then run
-    on the same partitioning, so later steps add no shuffle of their own.
+def cluster(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """Hash-partition each frame by ``keys``.
+
+    Distinct keys and equi-joins whose columns include all of ``keys`` then
+    run on the same partitioning, so later steps add no shuffle of their own.
+    Pass the join grain (entity and period), not the entity alone: an entity
+    alone gives only as many busy tasks as there are entities, and one large
+    entity would sit in a single task.
     """
-    return [f.repartition(entity) for f in frames]
+    return [f.repartition(*keys) for f in frames]
 
 
 def attach_ratio(

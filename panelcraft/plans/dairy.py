@@ -107,16 +107,17 @@ def stage_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def key_spine(production: DataFrame, yields: DataFrame, inventory: DataFrame) -> DataFrame:
     """Distinct state-month keys and descriptors found in any monthly series."""
-    return align.key_spine(align.cluster([production, yields, inventory], "state_alpha"), SPINE_COLUMNS)
+    return align.key_spine(align.cluster([production, yields, inventory], MONTH_KEYS), SPINE_COLUMNS)
 
 
 def monthly_panel(production: DataFrame, yields: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every spine row with production, yield and inventory attached (NULL when missing).
 
-    Each series is partitioned by state once; the spine's distinct, the three
-    joins and the per-state windows of the trends mart reuse that layout.
+    Each series is partitioned by (state, month) once; the spine's distinct
+    and the three joins reuse that layout, and the work spreads over every
+    state-month rather than over the few states.
     """
-    production, yields, inventory = align.cluster([production, yields, inventory], "state_alpha")
+    production, yields, inventory = align.cluster([production, yields, inventory], MONTH_KEYS)
     spine = align.key_spine([production, yields, inventory], SPINE_COLUMNS)
     panel = align.align_series(
         spine,

@@ -23,7 +23,21 @@ def test_month_filter_reaches_the_scan(spark, data_dir):
     assert "PushedFilters: [In(reference_period_desc" in plan
 
 
-def test_trend_windows_reuse_the_state_partitioning(spark, data_dir):
+def test_panel_distinct_and_joins_reuse_the_state_month_partitioning(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.align_monthly(spark, f"{data_dir}/sf0.001")
+        exchanges = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+                     if "Exchange hashpartitioning" in line]
+        # One shuffle per series for the spine and one per series for its join; none for the
+        # distinct or the joins themselves.
+        assert len(exchanges) == 6
+        assert all("state_alpha" in line and "month_date" in line for line in exchanges)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_trend_windows_partition_by_state(spark, data_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = jobs.yoy_monthly(spark, f"{data_dir}/sf0.001")
