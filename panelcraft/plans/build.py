@@ -146,11 +146,13 @@ def ingest_landed_pulls(spark: SparkSession, state_pull: DataFrame, national_pul
     write_csv(conformed, f"{out}/raw", ("year", "state_alpha", "reference_period_desc"), ("series_name",))
     schema = StructType([*RAW_SCHEMA.fields, StructField("series_name", StringType())])
     written = read_raw_csv(spark, f"{out}/raw", schema, by_header=False).select("series_name", *RAW_COLUMNS)
-    counts = written.groupBy("series_name").agg(F.count(F.lit(1)).alias("rows_written"))
+    # The stored profile carries the row count of every written series, so
+    # the empty-spec report reads it instead of parsing the CSV again.
+    profile = write_table(_profile_written(written), f"{out}/ingest/profile")
+    counts = profile.select("series_name", F.col("n_rows").alias("rows_written"))
     report = specs.select("spec_id", "series_name", "short_desc").join(counts, "series_name", "left").select(
         "spec_id", "series_name", "short_desc", F.coalesce("rows_written", F.lit(0)).alias("rows_written"))
     empty = write_table(report.where(F.col("rows_written") == 0), f"{out}/ingest/empty_specs")
-    profile = write_table(_profile_written(written), f"{out}/ingest/profile")
     return BuildResult({"raw": written}, audit, None,
                        {"audit": audit, "drifted_labels": drift, "empty_specs": empty, "profile": profile})
 
