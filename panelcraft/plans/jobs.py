@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from panelcraft.operators import clean, ingest, order_stats, quality, reports
 from panelcraft.operators.align import latest_period as latest_rows
 from panelcraft.plans import build, dairy
-from panelcraft.session import job_dir
+from panelcraft.session import job_dir, scratch_table
 from panelcraft.sources import csv as csv_io
 from panelcraft.sources import json as json_io
-from panelcraft.sources.layers import write_table
 from panelcraft.sources.tables import RAW_COLUMNS, RAW_TABLES, read_raw_tables, read_table
 
 # States laid side by side by the pivot report: the large area and the first
@@ -53,7 +52,7 @@ def _panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored(df: DataFrame, job: str, name: str) -> DataFrame:
-    return write_table(df, f"{job_dir(df.sparkSession, job)}/intermediate/{name}")
+    return scratch_table(df, f"{job}-{name}")
 
 
 def _stored_panel(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -291,7 +290,7 @@ def build_trends_mart(spark: SparkSession, root: str) -> DataFrame:
     """Stored trends mart, after storing the panel and running the checks."""
     raw = read_raw_tables(spark, root)
     monthly_raw = {k: raw[k] for k in RAW_TABLES[:3]}
-    return build.build_trends_mart(spark, monthly_raw, job_dir(spark, "build_trends_mart")).tables[
+    return build.build_trends_mart(spark, monthly_raw, job_dir(spark, "build_trends_mart", root)).tables[
         "build_trends_mart"]
 
 
@@ -299,20 +298,20 @@ def build_ranking_mart(spark: SparkSession, root: str) -> DataFrame:
     """Stored ranking mart, after storing the panels and benchmark and running the checks."""
     raw = read_raw_tables(spark, root)
     monthly_raw = {k: raw[k] for k in RAW_TABLES[:3]}
-    return build.build_ranking_mart(spark, monthly_raw, job_dir(spark, "build_ranking_mart")).tables[
+    return build.build_ranking_mart(spark, monthly_raw, job_dir(spark, "build_ranking_mart", root)).tables[
         "build_ranking_mart"]
 
 
 def build_consolidation_mart(spark: SparkSession, root: str) -> DataFrame:
     """Stored consolidation mart, after storing the annual panel and herd counts."""
     raw = read_raw_tables(spark, root)
-    return build.build_consolidation_mart(spark, raw, job_dir(spark, "build_consolidation_mart")).tables[
+    return build.build_consolidation_mart(spark, raw, job_dir(spark, "build_consolidation_mart", root)).tables[
         "build_consolidation_mart"]
 
 
 def full_build(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and publish every layer; one row per relation with its check tally."""
-    result = build.full_build(spark, read_raw_tables(spark, root), job_dir(spark, "full_build"))
+    result = build.full_build(spark, read_raw_tables(spark, root), job_dir(spark, "full_build", root))
     per_relation = result.checks.groupBy("relation").agg(
         F.count(F.lit(1)).alias("checks_run"), F.count_if(F.col("status") == "fail").alias("checks_failed"))
     return result.listing.join(per_relation, "relation", "left").select(
@@ -323,7 +322,7 @@ def full_build(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_layers(spark: SparkSession, root: str) -> DataFrame:
     """Publish all layers; one row per relation: layer, relation, is_view, n_rows."""
-    result = build.full_build(spark, read_raw_tables(spark, root), job_dir(spark, "publish_layers"))
+    result = build.full_build(spark, read_raw_tables(spark, root), job_dir(spark, "publish_layers", root))
     return result.listing
 
 
@@ -395,7 +394,7 @@ def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def check_summary(spark: SparkSession, root: str) -> DataFrame:
     """Tally of every declared check and business rule over a full build."""
-    return build.full_build(spark, read_raw_tables(spark, root), job_dir(spark, "check_summary")).checks
+    return build.full_build(spark, read_raw_tables(spark, root), job_dir(spark, "check_summary", root)).checks
 
 
 # Reports -----------------------------------------------------------------
@@ -483,26 +482,26 @@ def write_raw_csv(spark: SparkSession, root: str) -> DataFrame:
     rows = ingest.extract_series(_landed(spark, root), _specs(spark, root)).where(
         F.col("spec_id") == F.lit(PRODUCTION_SPEC_ID))
     raw = ingest.conform_columns(rows.drop("spec_id", "series_name"), RAW_COLUMNS, build.ingest_aliases())
-    return csv_io.write_raw_csv(raw, f"{job_dir(spark, 'write_raw_csv')}/raw_milk_production")
+    return csv_io.write_raw_csv(raw, f"{job_dir(spark, 'write_raw_csv', root)}/raw_milk_production")
 
 
 def ingest_landed_pulls(spark: SparkSession, root: str) -> DataFrame:
     """Landed pulls turned into raw series tables; the written rows, read back."""
     result = build.ingest_landed_pulls(
         spark, read_table(spark, root, "landed_state_pull"), read_table(spark, root, "landed_national_pull"),
-        _specs(spark, root), job_dir(spark, "ingest_landed_pulls"))
+        _specs(spark, root), job_dir(spark, "ingest_landed_pulls", root))
     return result.tables["raw"]
 
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
     """Trends mart exported as JSON Lines and read back."""
     return json_io.export_json(_trends(spark, root, "export_json"),
-                               f"{job_dir(spark, 'export_json')}/{MART_EXPORT_NAMES['build_trends_mart']}")
+                               f"{job_dir(spark, 'export_json', root)}/{MART_EXPORT_NAMES['build_trends_mart']}")
 
 
 def export_marts_json(spark: SparkSession, root: str) -> DataFrame:
     """The three marts exported as JSON Lines; rows written per mart."""
-    out = job_dir(spark, "export_marts_json")
+    out = job_dir(spark, "export_marts_json", root)
     panel = _stored_panel(spark, root, "export_marts_json")
     annual = _stored(dairy.annual_panel(panel), "export_marts_json", "annual_panel")
     herds = _stored(_herds(spark, root, annual), "export_marts_json", "herd_size")

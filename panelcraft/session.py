@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. The session owner applies them; the
 # library never changes a running session's configuration on its own.
@@ -47,9 +49,27 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for one job's outputs; a rerun overwrites it whole."""
-    return f"{shared_dir(spark)}/panelcraft/{name}"
+def job_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder for one job's outputs over the input folder ``root``.
+
+    It is the same on every run, so a rerun replaces the outputs whole; other
+    input folders get other output folders.
+    """
+    digest = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/panelcraft/{name}/{digest}"
+
+
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result in a folder of its own and read it back.
+
+    Every call gets a new folder below ``panelcraft/scratch`` in the shared
+    folder, so results that an earlier call returned stay readable. Reading
+    back cuts the lineage: a lost executor repeats only the steps after it.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/panelcraft/scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
