@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.columns import crc_remainder
+from panelcraft.llm.curriculum import mix_sources
 from panelcraft.llm.decontamination import measure_overlap
 from panelcraft.llm.html_content import extract_main_text
+from panelcraft.llm.licenses import scan_licenses
+from panelcraft.llm.line_dedup import drop_boilerplate
 from panelcraft.llm.toxicity import fit_toxicity, score_toxicity
 from panelcraft.llm.weak_supervision import COUNTS, judge_quality
 
@@ -52,3 +55,24 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text counts and whether it is worth keeping."""
     return judge_quality(_read(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", *COUNTS, "base_failed", "kept", "quality")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's part in a mix of the sources, in the order of training; those left out come last."""
+    docs = _read(spark, root, "documents").select("doc_id", "text", "source")
+    first = F.try_element_at("positions", F.lit(1))
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy(
+        first.asc_nulls_last(), "doc_id")
+
+
+def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that are boilerplate in its source."""
+    docs = _read(spark, root, "documents").select("doc_id", "source", "text")
+    return drop_boilerplate(docs, "source")
+
+
+def page_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The license of every web page, named by itself or by the part of the site above it."""
+    pages = _read(spark, root, "pages").select(
+        "page_id", "url", F.regexp_replace("url", r"^[a-z]+://|[?#].*$", "").alias("path"), F.col("html").alias("text"))
+    return scan_licenses(pages)
