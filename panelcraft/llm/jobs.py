@@ -16,6 +16,7 @@ from panelcraft.llm.decontamination import measure_overlap
 from panelcraft.llm.html_content import extract_main_text
 from panelcraft.llm.licenses import scan_licenses
 from panelcraft.llm.line_dedup import drop_boilerplate
+from panelcraft.llm.ngram_join import link_near_copies
 from panelcraft.llm.substring_dedup import drop_repeats
 from panelcraft.llm.toxicity import fit_toxicity, score_toxicity
 from panelcraft.llm.weak_supervision import COUNTS, judge_quality
@@ -83,3 +84,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the long passages that occur more than once."""
     return drop_repeats(_read(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its least doc_id."""
+    return link_near_copies(_read(spark, root, "documents").select("doc_id", "text"))
