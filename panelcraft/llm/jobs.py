@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.columns import crc_remainder
+from panelcraft.llm.context_mixing import score_texts
 from panelcraft.llm.curriculum import mix_sources
 from panelcraft.llm.decontamination import measure_overlap
 from panelcraft.llm.html_content import extract_main_text
@@ -89,3 +90,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its least doc_id."""
     return link_near_copies(_read(spark, root, "documents").select("doc_id", "text"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a model of six sevenths of the documents."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    held_out = crc_remainder("doc_id", 7) == 2
+    return score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
