@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.llm.columns import row_key, without
@@ -223,16 +223,8 @@ def _clusters(docs: DataFrame, texts: DataFrame, frequent: int) -> DataFrame:
     return connected_components(indexed.join(least, "entry").select(F.col("node").alias("a"), "b"))
 
 
-def link_near_copies(docs: DataFrame, frequent: int = FREQUENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """``docs`` without text but with n_shingles and component_id, the least doc_id reachable by links.
-
-    A text of fewer than five words is one shingle. NULL and empty texts have
-    none and link with nothing. Equal rows link with each other. Input columns
-    of the added names are replaced. Neither parameter changes the result:
-    shingles of more than ``frequent`` texts are indexed in pairs, and clusters
-    of more than ``block_shingles`` shingles are compared block by block.
-    """
-    own = without(docs, ("n_shingles", "component_id", "node", "ranked", "_key", "_part"))
+def _linked(own: DataFrame, frequent: int, block_shingles: int) -> DataFrame:
+    """``own`` without text but with _key, n_shingles, and node, least_id and root of its text; NULL without words."""
     described = scratch_table(_describe(own.withColumn("_key", row_key("doc_id", "text"))), "shingle-sets")
     texts = scratch_table(described.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min("_key").alias("_key"), F.first("n_shingles").alias("n_shingles"),
@@ -258,7 +250,35 @@ def link_near_copies(docs: DataFrame, frequent: int = FREQUENT, block_shingles:
     links = together.groupBy("root", "_part").applyInArrow(compare, "a bigint, b bigint")
     linked = connected_components(links)
     rooted = texts.select("node", "least_id").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = scratch_table(rooted, "linked-texts")
-    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = rooted.join(least, "root").select("node", "component_id")
-    return described.join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).drop("node", "ranked", "_key")
+    return described.join(scratch_table(rooted.select("node", "least_id", "root"), "linked-texts"), "node", "left")
+
+
+_ADDED = ("n_shingles", "component_id", "node", "ranked", "root", "least_id", "_key", "_part")
+
+
+def link_near_copies(docs: DataFrame, frequent: int = FREQUENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``docs`` without text but with n_shingles and component_id, the least doc_id reachable by links.
+
+    A text of fewer than five words is one shingle. NULL and empty texts have
+    none and link with nothing. Equal rows link with each other. Input columns
+    of the added names are replaced. Neither parameter changes the result:
+    shingles of more than ``frequent`` texts are indexed in pairs, and clusters
+    of more than ``block_shingles`` shingles are compared block by block.
+    """
+    linked = _linked(without(docs, _ADDED), frequent, block_shingles)
+    least = linked.where("root IS NOT NULL").groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return linked.join(least, "root", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).drop(
+        "root", "node", "least_id", "ranked", "_key")
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, the one with the least doc_id, with all its columns.
+
+    Texts without words are in no group and stay. Of wholly equal rows one stays.
+    """
+    linked = _linked(docs.select("doc_id", "text"), FREQUENT, BLOCK_SHINGLES)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = linked.groupBy("root", F.when(F.col("root").isNull(), F.col("_key"))).agg(least["_key"].alias("_key")).select("_key")
+    keyed = docs.withColumn("_key", row_key("doc_id", "text")).join(scratch_table(kept, "kept-documents"), "_key")
+    first = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return keyed.withColumn("_key", first).where("_key = 1").select(*[f"`{c}`" for c in docs.columns])
