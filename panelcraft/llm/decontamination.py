@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.llm.columns import row_key, without
+from panelcraft.llm.hashfilter import filled_places, may_have
 from panelcraft.llm.wordarrays import (
     NOT_ALNUM, Words, find_words, mix, run_hashes, texts_in_slices, whole_runs,
 )
@@ -71,7 +72,7 @@ def winnow(column: pa.Array, lengths: list[int], wanted: np.ndarray | None, item
             found.append((at, mix(runs[at] + np.uint64(length)), np.full(len(at), length)))
         at, prints, length = map(np.concatenate, zip(*found))
         if wanted is not None:
-            passed = wanted[prints >> np.uint64(64 - FILTER_BITS)]
+            passed = may_have(wanted, prints)
             at, prints, length = at[passed], prints[passed], length[passed]
         order = np.argsort(at, kind="stable")
         at, prints, length = at[order], prints[order], length[order]
@@ -122,9 +123,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Dat
         _marked(benchmark.select("item_id", "text"), list(range(1, WINDOW + 1)), None, True)
         .select("item_id", F.explode("marks").alias("m")).select("item_id", "m.*"), "benchmark-marks")
     lengths = sorted(r[0] for r in item_marks.select("length").distinct().collect())
-    places = item_marks.select(F.shiftrightunsigned("print", 64 - FILTER_BITS).alias("place")).distinct()
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[places.toPandas()["place"].to_numpy(np.int64)] = True
+    wanted = filled_places(item_marks, "print", FILTER_BITS)
 
     marked = scratch_table(_marked(docs, lengths, wanted, False), "document-marks")
     d = marked.select("_key", F.explode("marks").alias("m")).select("_key", "m.*").alias("d")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.llm.columns import row_key, without
 from panelcraft.llm.components import connected_components
+from panelcraft.llm.hashfilter import filled_places, may_have
 from panelcraft.llm.wordarrays import find_words, mix, ranges, run_hashes, texts_in_slices, whole_runs
 from panelcraft.session import scratch_table
 
@@ -39,6 +40,7 @@ RANKED = 0.3
 FREQUENT = 20
 BLOCK_SHINGLES = 4_000_000
 BUCKETS_PER_PARTITION = 4
+FILTER_BITS = 22
 
 
 def shingle_sets(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,7 +238,15 @@ def _linked(own: DataFrame, frequent: int, block_shingles: int) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                         lambda x: F.struct(F.least(x, block).alias("i"), F.greatest(x, block).alias("j")))
     placed = scratch_table(members.join(blocks, "root").select("_key", "node", "root", F.explode(pairs).alias("_part")), "clusters")
-    together = own.withColumn("_key", row_key("doc_id", "text")).select("_key", "text").join(placed, "_key")
+    table = filled_places(placed, "_key", FILTER_BITS)
+
+    @F.arrow_udf("boolean")
+    def in_cluster(key: pa.Array) -> pa.Array:
+        return pa.array(may_have(table, key.to_numpy().view(np.uint64)))
+
+    # Most texts are in no cluster and drop out before their text is moved.
+    candidates = own.select(row_key("doc_id", "text").alias("_key"), "text").where(in_cluster("_key"))
+    together = candidates.join(placed, "_key")
 
     def compare(cluster: pa.Table) -> pa.Table:
         node = cluster["node"].to_numpy()
