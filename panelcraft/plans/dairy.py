@@ -339,6 +339,14 @@ def state_coverage_by_month(panel: DataFrame) -> DataFrame:
     return reports.state_coverage(panel, *COVERAGE_BAND)
 
 
+def monthly_production(staged: DataFrame) -> DataFrame:
+    """One production figure per state and month, the largest where rows repeat or names vary."""
+    keys = ["state_alpha", "year", "month_num", "month_date", "is_us_total", "is_other_states"]
+    return staged.where("milk_production_lb IS NOT NULL").groupBy(*keys).agg(
+        F.min("state_name").alias("state_name"), F.min("state_fips").alias("state_fips"),
+        F.max("milk_production_lb").alias("milk_production_lb"))
+
+
 def state_share_of_national(panel: DataFrame, method: str = "auto") -> DataFrame:
     """Each state's monthly production as a share of the national figure, ranked per month."""
     return reports.share_of_total(panel, method=method)

@@ -382,14 +382,20 @@ def state_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
     return dairy.state_coverage_by_month(_panel(spark, root))
 
 
+def monthly_production(spark: SparkSession, root: str) -> DataFrame:
+    """One production figure per state and month, whatever rows repeat in the survey."""
+    return dairy.monthly_production(stage_production(spark, root))
+
+
 def state_share_of_national(spark: SparkSession, root: str) -> DataFrame:
     """Each state's monthly production as a share of the national figure, ranked per month."""
-    return dairy.state_share_of_national(_stored_panel(spark, root, "state_share_of_national"))
+    return dairy.state_share_of_national(
+        scratch_table(monthly_production(spark, root), "monthly-production"))
 
 
 def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean production per state and calendar month, indexed to the state's mean month."""
-    return dairy.seasonal_profile(_panel(spark, root))
+    return dairy.seasonal_profile(monthly_production(spark, root))
 
 
 def check_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,13 @@ CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # As in standard CSV: a quote inside a quoted field is doubled, and fields may hold line breaks.
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
 }
+# A file with line breaks inside fields cannot be split among readers, so files are kept small.
+ROWS_PER_FILE = 1_000_000
 
 RAW_ORDER = ("year", "state_alpha", "reference_period_desc")
 
@@ -36,7 +42,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), partition_
         ordered = keyed.orderBy(*partition_by, *order_by, "_row").drop("_row")
     else:
         ordered = df
-    writer = ordered.write.mode("overwrite").options(**CSV_OPTIONS)
+    writer = ordered.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

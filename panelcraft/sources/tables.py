@@ -7,6 +7,7 @@ year is a string; leading zeros and grouping commas survive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
@@ -50,8 +51,19 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``{root}/{name}.parquet`` with its pinned schema (never inferred)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read ``{root}/{name}.parquet`` with pinned types.
+
+    Landed pulls keep the header of their file, in which some columns go by
+    other names than usual; the other tables have the pinned columns.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if name not in LANDED_TABLES:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    file = spark.read.parquet(path)
+    types = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    changed = {f.name: F.col(f"`{f.name}`").cast(types[f.name]) for f in file.schema.fields
+               if types.get(f.name, f.dataType) != f.dataType}
+    return file.withColumns(changed) if changed else file
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

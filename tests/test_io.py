@@ -3,11 +3,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from panelcraft.plans import dairy
-from panelcraft.sources.csv import read_raw_csv, write_raw_csv
+from panelcraft.plans import dairy, jobs
+from panelcraft.sources.csv import CSV_OPTIONS, read_raw_csv, write_raw_csv
 from panelcraft.sources.json import export_json
 from panelcraft.sources.layers import PublicationBlocked, publish_layers
-from panelcraft.sources.tables import RAW_SCHEMA
+from panelcraft.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 from tests.frames import month, panel
 
 
@@ -33,8 +33,7 @@ def test_csv_reader_takes_columns_by_header_name(spark):
     df = _odd_raw(spark)
     path = tempfile.mkdtemp(prefix="csv-") + "/shuffled"
     cols = list(reversed(df.columns))
-    df.select(*cols).write.mode("overwrite").options(header="true", ignoreLeadingWhiteSpace="false",
-                                                      ignoreTrailingWhiteSpace="false").csv(path)
+    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     back = read_raw_csv(spark, path)
     assert back.columns == list(RAW_SCHEMA.fieldNames())
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
@@ -59,3 +58,31 @@ def test_publication_lists_layers_and_can_be_blocked(spark):
     with pytest.raises(PublicationBlocked):
         publish_layers(spark, {"raw": {"t2": df}}, root, checks=failing, stop_on_failure=True)
     assert published["t_raw"].where(F.col("x") == 1).count() == 1
+
+
+def test_standard_csv_reads_back(spark, tmp_path):
+    """Made-up names with quotes, commas and line breaks, written by Python's csv module and by ours."""
+    import csv
+
+    names = ['THE "BIG" STATE, X', "two\nlines", "plain", ' "', "a,b"]
+    rows = [(2020, "MONTHLY", "JAN", n, f"S{i}", "01", "LABEL", "LB", "1,234") for i, n in enumerate(names)]
+    with open(tmp_path / "in.csv", "w", newline="") as out:
+        csv.writer(out).writerows([RAW_COLUMNS, *rows])
+    read = read_raw_csv(spark, str(tmp_path / "in.csv"))
+    assert sorted(map(tuple, read.collect())) == sorted(rows)
+    again = write_raw_csv(read, str(tmp_path / "out"))
+    assert sorted(map(tuple, again.collect())) == sorted(rows)
+
+
+def test_landed_pull_keeps_renamed_columns(spark, tmp_path, data_dir):
+    pull = spark.read.parquet(f"{data_dir}/sf0.001/landed_state_pull.parquet")
+    pull.withColumnRenamed("state_fips_code", "state_fips").write.parquet(str(tmp_path / "landed_state_pull.parquet"))
+    codes = lambda root: jobs.conform_columns(spark, root).groupBy("state_fips").count()
+    assert codes(str(tmp_path)).exceptAll(codes(f"{data_dir}/sf0.001")).count() == 0
+
+
+def test_earlier_results_stay_readable(spark, data_dir):
+    first = jobs.yoy_monthly(spark, f"{data_dir}/sf0.001")
+    second = jobs.yoy_monthly(spark, f"{data_dir}/odd")
+    third = jobs.yoy_monthly(spark, f"{data_dir}/sf0.001")
+    assert first.count() == third.count() > 0 and second.count() > 0
