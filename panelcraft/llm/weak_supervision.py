@@ -22,7 +22,7 @@ from panelcraft.session import scratch_table
 
 WHITE = " \t\n\x0b\f\r"
 PARTING = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
@@ -57,26 +57,36 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     no_words = F.array().cast("array<string>")
     words = F.when(trimmed == "", no_words).otherwise(F.split(trimmed, PARTING))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(WHITE)) != "")
-    size = lambda c: F.char_length(c).cast("long")
+    count = lambda pattern: F.regexp_count(whole, F.lit(pattern)).cast("long")
     listed = docs.withColumns({"_words": words, "_lines": lines})
-    runs = F.when(F.size("_words") < 3, F.array().cast("array<struct<h: bigint, i: int>>")).otherwise(F.transform(
-        F.sequence(F.lit(0), F.size("_words") - 3),
-        lambda i: F.struct(F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i"))))
-    ordered = listed.withColumn("_runs", F.sort_array(runs))
-    twice = F.filter("_runs", lambda x, j: (F.get("_runs", j - 1)["h"] == x["h"]) | (F.get("_runs", j + 1)["h"] == x["h"]))
-    inside = F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2))))
     known = F.array(*[F.lit(w) for w in dict.fromkeys(FUNCTION_WORDS)])
-    return ordered.withColumns({
+    return _repeated_runs(listed).withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": size(F.translate(whole, WHITE, "")),
-        "n_symbols": size(whole) - size(F.translate(whole, SYMBOLS, "")),
+        "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": count(SYMBOLS),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.size(inside).cast("long"),
+        "n_repeat_words": F.size(F.array_distinct(F.flatten(F.transform(
+            "_repeated", lambda i: F.array(i, i + 1, i + 2))))).cast("long"),
         "n_function": F.size(F.array_intersect("_words", known)).cast("long"),
-        "n_capitals": size(whole) - size(F.translate(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "")),
-        "n_exclaims": size(whole) - size(F.translate(whole, "!", "")),
-    }).drop("_words", "_lines", "_runs")
+        "n_capitals": count("[A-Z]"),
+        "n_exclaims": count("!"),
+    }).drop("_words", "_lines", "_runs", "_placed", "_repeated")
+
+
+def _repeated_runs(listed: DataFrame) -> DataFrame:
+    """``listed`` with ``_repeated``: where in ``_words`` three-word runs start that occur twice or more.
+
+    Most texts repeat no run, which their number of distinct hashes tells;
+    only the others have their runs sorted to find which ones repeat.
+    """
+    run = lambda word, i: F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2))
+    runs = F.slice(F.transform("_words", run), F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))
+    placed = F.sort_array(F.transform("_runs", lambda h, i: F.struct(h.alias("run"), i.alias("place"))))
+    beside = lambda x, j: (F.get("_placed", j - 1)["run"] == x["run"]) | (F.get("_placed", j + 1)["run"] == x["run"])
+    return listed.withColumn("_runs", runs).withColumn(
+        "_placed", F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), placed)).withColumn(
+        "_repeated", F.coalesce(F.transform(F.filter("_placed", beside), lambda x: x["place"]), F.array().cast("array<int>")))
 
 
 def quality_votes() -> dict[str, Column]:
@@ -135,7 +145,7 @@ def judge_quality(docs: DataFrame, votes: Mapping[str, Column] | None = None) ->
     """
     rules = votes or quality_votes()
     added = (*COUNTS, "n_lines", "n_function", "n_capitals", "n_exclaims", "base_failed", "quality", "kept",
-             "_votes", "_words", "_lines", "_runs")
+             "_votes", "_words", "_lines", "_runs", "_placed", "_repeated")
     measured = measure_text(without(docs, added)).drop("text")
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
