@@ -90,12 +90,12 @@ def attach_ratio(
 def attach_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-group lookup table (one row per key).
 
-    The lookup is derived from the data, so its size is only known once it is
-    computed: adaptive execution measures it at run time and broadcasts it
-    when it is small, falling back to a shuffle join otherwise. Keys compare
-    with SQL equality, so a NULL key never matches.
+    The lookup's rows are counted first, so pass a stored one: a small lookup
+    is broadcast and ``df`` stays where it is, however many of its rows share
+    a key; a large one is joined by shuffle. Keys compare with SQL equality,
+    so a NULL key never matches.
     """
-    return df.join(lookup, on=list(keys), how=how)
+    return df.join(broadcast_if_small(lookup), on=list(keys), how=how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

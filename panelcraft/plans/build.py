@@ -18,8 +18,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcraft.operators import ingest, quality
 from panelcraft.plans import dairy
+from panelcraft.session import scratch_path
 from panelcraft.sources.csv import read_raw_csv, write_csv
-from panelcraft.sources.layers import PublicationBlocked, publish_layers, write_table
+from panelcraft.sources.layers import LAYERS, publish_layers, write_table
 from panelcraft.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 
 
@@ -89,13 +90,11 @@ def build_consolidation_mart(spark: SparkSession, raw: Mapping[str, DataFrame],
     return BuildResult(tables, run_checks({**raw, **staged, **tables}, out))
 
 
-def full_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str,
-               stop_on_failure: bool = False, method: str = "auto") -> BuildResult:
+def full_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str, method: str = "auto") -> BuildResult:
     """Rebuild and publish every layer, run all declared checks and rules, tally them.
 
     Layers are published in dependency order, each from the stored previous
-    layer. With ``stop_on_failure`` the marts are not published when a check
-    of the raw, staging or intermediate layers fails.
+    layer. Failed checks are reported only; ``guarded_build`` stops on them.
     """
     raw_t, listing_raw = publish_layers(spark, {"raw": raw}, out)
     staged, listing_stage = publish_layers(spark, {"staging": dairy.stage_all(raw_t)}, out)
@@ -108,11 +107,6 @@ def full_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str,
         "herd_size": dairy.herd_counts(staged["stage_herds"], annual),
     }}, out)
     upstream = {**raw_t, **staged, "align_monthly": panel, "annual_panel": annual, **mid}
-    gate = None
-    if stop_on_failure:
-        gate = run_checks(upstream, f"{out}/gate")
-        if gate.where(F.col("status") == "fail").limit(1).count():
-            raise PublicationBlocked("an upstream check failed; the marts were not published")
     marts, listing_marts = publish_layers(spark, {"marts": {
         "build_trends_mart": dairy.trends_mart(panel, method=method),
         "build_ranking_mart": dairy.ranking_mart(annual, mid["peer_benchmark"], method=method),
@@ -126,6 +120,22 @@ def full_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str,
     return BuildResult(relations, checks, listing)
 
 
+def guarded_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str, method: str = "auto") -> BuildResult:
+    """A full build that replaces what ``out`` holds only if every check passes.
+
+    Everything is built and checked in a folder of its own first. A failed
+    check raises ``PublicationBlocked`` and leaves ``out`` as it was.
+    """
+    trial = full_build(spark, raw, scratch_path(spark, "trial-build"), method=method)
+    layers = {layer: {} for layer in LAYERS}
+    for row in trial.listing.select("layer", "relation").collect():
+        layers[row.layer][row.relation] = trial.tables[row.relation]
+    stored_raw, _ = publish_layers(spark, {"raw": layers.pop("raw")}, out,
+                                   checks=trial.checks, stop_on_failure=True)
+    tables, _ = publish_layers(spark, {**layers, "staging": dairy.stage_all(stored_raw)}, out)
+    return BuildResult({**stored_raw, **tables}, write_table(trial.checks, f"{out}/checks"), trial.listing)
+
+
 def ingest_landed_pulls(spark: SparkSession, state_pull: DataFrame, national_pull: DataFrame,
                         specs: DataFrame, out: str) -> BuildResult:
     """Landed bulk pulls -> one raw CSV table per wanted series.
@@ -148,8 +158,8 @@ def ingest_landed_pulls(spark: SparkSession, state_pull: DataFrame, national_pul
     written = read_raw_csv(spark, f"{out}/raw", schema, by_header=False).select("series_name", *RAW_COLUMNS)
     # The stored profile carries the row count of every written series, so
     # the empty-spec report reads it instead of parsing the CSV again.
-    profile = write_table(_profile_written(written), f"{out}/ingest/profile")
-    counts = profile.select("series_name", F.col("n_rows").alias("rows_written"))
+    profile = write_table(profile_written(written), f"{out}/ingest/profile")
+    counts = profile.where("kind = 'year'").groupBy("series_name").agg(F.sum("n_rows").alias("rows_written"))
     report = specs.select("spec_id", "series_name", "short_desc").join(counts, "series_name", "left").select(
         "spec_id", "series_name", "short_desc", F.coalesce("rows_written", F.lit(0)).alias("rows_written"))
     empty = write_table(report.where(F.col("rows_written") == 0), f"{out}/ingest/empty_specs")
@@ -162,12 +172,12 @@ def ingest_aliases() -> dict[str, tuple[str, ...]]:
     return {"state_fips": ("state_fips_code", "state_fips"), "value": ("Value", "value", "VALUE")}
 
 
-def _profile_written(written: DataFrame) -> DataFrame:
-    return written.groupBy("series_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-        F.count_distinct("year").alias("n_years"), F.count_distinct("state_alpha").alias("n_states"),
-        F.array_sort(F.collect_set("state_alpha")).alias("states"),
-        F.array_sort(F.collect_set("reference_period_desc")).alias("periods"),
-        F.array_sort(F.collect_set("short_desc")).alias("labels"),
-    )
+def profile_written(written: DataFrame) -> DataFrame:
+    """(series_name, kind, value, n_rows): how many rows of a series have each year, state, period and label.
+
+    One row for each value, so no task gathers all the states of a series.
+    """
+    kinds = {"year": "year", "state": "state_alpha", "period": "reference_period_desc", "label": "short_desc"}
+    values = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).cast("string").alias("value")) for k, c in kinds.items()])
+    return written.select("series_name", F.inline(values)).groupBy("series_name", "kind", "value").agg(
+        F.count(F.lit(1)).alias("n_rows"))

@@ -21,6 +21,8 @@ SPINE_COLUMNS = ("state_alpha", "state_name", "state_fips", "month_date", "month
 MONTH_KEYS = ("state_alpha", "month_date")
 ANNUAL_KEYS = (*GEO, "year", "is_us_total")
 PEER_GROUP = ("year",)
+# State code of the national totals.
+NATIONAL = "US"
 
 # Staged measure of each raw series.
 MEASURES = {

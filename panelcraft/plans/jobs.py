@@ -7,7 +7,7 @@ their own name and return what they stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.operators import clean, ingest, order_stats, quality, reports
@@ -74,7 +74,12 @@ def _eligible(spark: SparkSession, root: str, job: str | None = None) -> DataFra
 
 def _with_benchmark(spark: SparkSession, root: str, job: str) -> DataFrame:
     eligible = _eligible(spark, root, job)
-    return dairy.attach_benchmark(eligible, dairy.peer_benchmark(eligible))
+    return dairy.attach_benchmark(eligible, _stored_benchmark(eligible, job))
+
+
+def _stored_benchmark(eligible: DataFrame, job: str) -> DataFrame:
+    # Few rows, but each computed from all peers: stored before it is counted and joined.
+    return _stored(dairy.peer_benchmark(eligible), job, "peer_benchmark")
 
 
 def _herds(spark: SparkSession, root: str, annual: DataFrame | None = None) -> DataFrame:
@@ -91,7 +96,20 @@ def _trends(spark: SparkSession, root: str, job: str) -> DataFrame:
 
 
 def _ranking(spark: SparkSession, root: str, job: str) -> DataFrame:
-    return dairy.ranking_mart(_stored_annual(spark, root, job))
+    return _ranked(_stored_annual(spark, root, job), job)
+
+
+def _ranked(annual: DataFrame, job: str) -> DataFrame:
+    return dairy.ranking_mart(annual, _stored_benchmark(dairy.eligible_peers(annual), job))
+
+
+def _national() -> Column:
+    # On the code itself, so that the filter reaches the scans of all series.
+    return F.col("state_alpha") == F.lit(dairy.NATIONAL)
+
+
+def _national_herds(spark: SparkSession, root: str, national_months: DataFrame) -> DataFrame:
+    return _herds(spark, root, dairy.annual_panel(national_months)).where(_national())
 
 
 def _stored_herds(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -112,11 +130,8 @@ def _specs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def productivity_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """The yearly productivity ranking, computed without storing anything.
-
-    Nothing is written, so several results of this job can be held at once.
-    """
-    return dairy.ranking_mart(_annual(spark, root))
+    """The yearly productivity ranking, without the checks that its build runs."""
+    return _ranking(spark, root, "productivity_ranking")
 
 
 # Cleaning and staging ----------------------------------------------------
@@ -364,7 +379,7 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def check_yield_band(spark: SparkSession, root: str) -> DataFrame:
     """State-months with yield outside 1200..2600 lb per cow."""
-    return dairy.check_yield_band(_trends(spark, root, "check_yield_band"))
+    return dairy.check_yield_band(_panel(spark, root))
 
 
 def check_herd_size(spark: SparkSession, root: str) -> DataFrame:
@@ -418,20 +433,20 @@ def consolidation_movers(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One-row national headline."""
-    panel = _stored_panel(spark, root, "kpi_snapshot")
-    herds = _stored(_herds(spark, root, dairy.annual_panel(panel)), "kpi_snapshot", "herd_size")
+    panel = _stored(_panel(spark, root).where(_national()), "kpi_snapshot", "national_months")
+    herds = _stored(_national_herds(spark, root, panel), "kpi_snapshot", "national_herds")
     return reports.kpi_snapshot(dairy.trends_mart(panel, method="auto"),
                                 dairy.consolidation_mart(herds, method="auto"))
 
 
 def list_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Sorted non-national state codes of the trends mart."""
-    return reports.list_entities(_trends(spark, root, "list_entities"))
+    """Sorted non-national state codes of the monthly series."""
+    return reports.list_entities(key_spine(spark, root))
 
 
 def pivot_series(spark: SparkSession, root: str) -> DataFrame:
     """Monthly production of the chosen states side by side."""
-    return reports.pivot_series(_trends(spark, root, "pivot_series"), PIVOT_STATES, "milk_production_lb")
+    return reports.pivot_series(_panel(spark, root), PIVOT_STATES, "milk_production_lb")
 
 
 def latest_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -441,7 +456,7 @@ def latest_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def national_series(spark: SparkSession, root: str) -> DataFrame:
     """National herds and herd size by year."""
-    return reports.national_series(_consolidation(spark, root, "national_series"))
+    return reports.national_series(_national_herds(spark, root, _panel(spark, root).where(_national())))
 
 
 def labelled_report(spark: SparkSession, root: str) -> DataFrame:
@@ -512,7 +527,7 @@ def export_marts_json(spark: SparkSession, root: str) -> DataFrame:
     annual = _stored(dairy.annual_panel(panel), "export_marts_json", "annual_panel")
     herds = _stored(_herds(spark, root, annual), "export_marts_json", "herd_size")
     marts = {"build_trends_mart": dairy.trends_mart(panel, method="auto"),
-             "build_ranking_mart": dairy.ranking_mart(annual),
+             "build_ranking_mart": _ranked(annual, "export_marts_json"),
              "build_consolidation_mart": dairy.consolidation_mart(herds, method="auto")}
     counts = None
     for key, mart in marts.items():

@@ -59,6 +59,11 @@ def job_dir(spark: SparkSession, name: str, root: str) -> str:
     return f"{shared_dir(spark)}/panelcraft/{name}/{digest}"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name below ``panelcraft/scratch`` in the shared folder, never given twice."""
+    return f"{shared_dir(spark)}/panelcraft/scratch/{name}-{uuid.uuid4().hex}"
+
+
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """Store an intermediate result in a folder of its own and read it back.
 
@@ -67,7 +72,7 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     back cuts the lineage: a lost executor repeats only the steps after it.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/panelcraft/scratch/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -48,3 +48,23 @@ def test_trend_windows_partition_by_state(spark, data_dir):
         assert "Window" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_peers_stay_in_place_when_their_benchmark_is_joined(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.attach_benchmark(spark, f"{data_dir}/sf0.001"))
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name, code", [("pivot_series", "In(state_alpha"), ("national_series", "EqualTo(state_alpha,US)")])
+def test_state_filter_reaches_every_scan(spark, data_dir, name, code):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        assert scans and all(code in line.split("PushedFilters")[1] for line in scans)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
