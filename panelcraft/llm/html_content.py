@@ -28,7 +28,7 @@ SKIPPED = frozenset("""
 """.split())
 # Words in class, id or role that mark menus, adverts, notices and comments.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|menu|nav\w*|"
+    r"(?:^|[\s_-])(?:ads?|adsby\w*|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|menu|nav\w*|"
     r"breadcrumbs?|sidebar|footer|masthead|comments?|respond|replies|disqus|share|sharing|social|related|newsletter|"
     r"subscribe|signup|login|search|pagination|complementary|contentinfo|navigation|dialog)(?:$|[\s_-])", re.I)
 BLOCKS = frozenset("""
@@ -37,6 +37,7 @@ BLOCKS = frozenset("""
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PARTS = frozenset("body div section td".split())
+CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # An opening of these ends an open element of the same kind.
 NOT_NESTED = frozenset("p li dt dd option tr td th".split())
 
@@ -77,7 +78,8 @@ class _Lines(HTMLParser):
             self.open.pop()
         skipped, part, article = self._state()
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        skipped = skipped or tag in SKIPPED or tag == "header" and not article or bool(names and tag != "body" and MARKED.search(names))
+        marked = names and tag != "body" and MARKED.search(CAMEL_CASE.sub("-", names))
+        skipped = skipped or tag in SKIPPED or tag == "header" and not article or bool(marked)
         if tag in ("article", "main") and not article or tag in PARTS and not article:
             self.parts += 1
             part, article = self.parts, tag in ("article", "main")

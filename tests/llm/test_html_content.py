@@ -15,6 +15,7 @@ TEXT = "Head & line\nOne two three four.\nShort.\ncafé € a < b"
 
 @pytest.mark.parametrize("html, text", [
     (PAGE, TEXT), (PAGE.split("<aside>")[0], TEXT), (None, ""), ("", ""), ("plain words", "plain words"),
+    ('<article><p>a</p><div class="siteNotice">b</div><ins class="adsbygoogle">c</ins></article>', "a"),
     ("<nav>only</nav>", ""), ("<article></article>", ""), ("<p>a<p>b", "a\nb"),
     ("<div><a>x</a><a>y</a></div><div><p>" + "long text " * 30 + "</p><p>end</p></div>", ("long text " * 30).strip() + "\nend"),
 ])
