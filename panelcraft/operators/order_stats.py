@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators.align import broadcast_if_small, join_null_safe
-from panelcraft.session import shared_dir
+from panelcraft.session import scratch_table
 
 # Largest group the window strategy sorts inside one task.
 MAX_GROUP_ROWS = 2_000_000
@@ -54,12 +54,12 @@ def ascending_positions(df: DataFrame, by: Sequence[str], value: str | Sequence[
     order. Work is spread by value inside each group, so one group may hold
     any share of the rows.
     """
-    shared_dir(df.sparkSession)
     by = list(by)
     order = [value] if isinstance(value, str) else list(value)
     # A row id ends the range key so a run of equal values can be split
-    # across partitions instead of landing in one task.
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    # across partitions instead of landing in one task. The rows are stored
+    # first, so that a repeated task gives each row the same id again.
+    keyed = scratch_table(df, "positions").withColumn("_row", F.monotonically_increasing_id())
     key = [F.col(c).asc_nulls_last() for c in (*by, *order)] + [F.col("_row")]
     ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key).drop("_row")
     tagged = ordered.withColumns(

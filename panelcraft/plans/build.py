@@ -20,8 +20,8 @@ from panelcraft.operators import ingest, quality
 from panelcraft.plans import dairy
 from panelcraft.session import scratch_path
 from panelcraft.sources.csv import read_raw_csv, write_csv
-from panelcraft.sources.layers import LAYERS, publish_layers, write_table
-from panelcraft.sources.tables import RAW_COLUMNS, RAW_SCHEMA
+from panelcraft.sources.layers import LAYERS, VIEW_LAYERS, publish_layers, write_table, write_tables
+from panelcraft.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLES
 
 
 @dataclass
@@ -136,6 +136,67 @@ def guarded_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str, m
     return BuildResult({**stored_raw, **tables}, write_table(trial.checks, f"{out}/checks"), trial.listing)
 
 
+# Each relation of a full build: its layer, what it rests on, and how it is made of that.
+BUILD_STEPS = [
+    {name: ("raw", (), None) for name in RAW_TABLES},
+    {staged: ("staging", (name,), lambda r, name=name, staged=staged: dairy.stage_all({name: r[name]})[staged])
+     for name, staged in dairy.STAGED.items()},
+    {"align_monthly": ("intermediate", ("stage_production", "stage_yield", "stage_inventory"), lambda r: _monthly(r))},
+    {"annual_panel": ("intermediate", ("align_monthly",), lambda r: dairy.annual_panel(r["align_monthly"])),
+     "build_trends_mart": ("marts", ("align_monthly",), lambda r: dairy.trends_mart(r["align_monthly"], method="auto"))},
+    {"peer_benchmark": ("intermediate", ("annual_panel",),
+                        lambda r: dairy.peer_benchmark(dairy.eligible_peers(r["annual_panel"]))),
+     "herd_size": ("intermediate", ("annual_panel", "stage_herds"),
+                   lambda r: dairy.herd_counts(r["stage_herds"], r["annual_panel"]))},
+    {"build_ranking_mart": ("marts", ("annual_panel", "peer_benchmark"),
+                            lambda r: dairy.ranking_mart(r["annual_panel"], r["peer_benchmark"])),
+     "build_consolidation_mart": ("marts", ("herd_size",), lambda r: dairy.consolidation_mart(r["herd_size"], method="auto"))},
+]
+
+
+def gated_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str) -> DataFrame:
+    """Build in dependency order and publish only what passes its checks and rests on what passed.
+
+    Returns (relation, status, rules_failed, n_rows); status is published,
+    failed or skipped. What ``out`` held under a failed or skipped relation
+    stays. Repeated keys are no fault here, as the survey repeats rows. Every
+    relation is stored in a folder of this call, checked and then published;
+    later ones and the staging views read that folder, which no later build
+    replaces.
+    """
+    trial = scratch_path(spark, "gated-build")
+    passed: dict[str, DataFrame] = {}
+    report = []
+    for step in BUILD_STEPS:
+        ready = {name: make(passed) if make else raw[name] for name, (_, parents, make) in step.items()
+                 if all(p in passed for p in parents)}
+        report += [(name, "skipped", None, None) for name in step if name not in ready]
+        if not ready:
+            continue
+        paths = {name: f"{trial}/{name}" for name in ready if step[name][0] not in VIEW_LAYERS}
+        stored = write_tables({path: ready[name] for name, path in paths.items()})
+        ready |= {name: stored[path] for name, path in paths.items()}
+        known = {**passed, **ready}
+        rules = [r for r in dairy.rules_for(known) if r.relation in ready and r.kind != "unique_combination"]
+        failed = {r.relation: r.n for r in quality.check_summary(rules, known).where("status = 'fail'").groupBy(
+            "relation").agg(F.count(F.lit(1)).alias("n")).collect()}
+        report += [(name, "failed", n, None) for name, n in failed.items()]
+        good = {name: df for name, df in ready.items() if name not in failed}
+        if good:
+            layers = {layer: {n: df for n, df in good.items() if step[n][0] == layer} for layer in LAYERS}
+            _, listing = publish_layers(spark, layers, out)
+            report += [(r.relation, "published", 0, r.n_rows) for r in listing.collect()]
+            passed |= good
+    return spark.createDataFrame(report, "relation string, status string, rules_failed bigint, n_rows bigint")
+
+
+def resolved_rows(landed: DataFrame, specs: DataFrame) -> DataFrame:
+    """The landed rows of every wanted series under its resolved label: series_name, load_time, raw columns."""
+    resolved = ingest.resolve_specs(specs, ingest.match_drifted_labels(landed, specs))
+    return ingest.conform_columns(ingest.extract_series(landed, resolved),
+                                  ("series_name", "load_time", *RAW_COLUMNS), ingest_aliases())
+
+
 def ingest_landed_pulls(spark: SparkSession, state_pull: DataFrame, national_pull: DataFrame,
                         specs: DataFrame, out: str) -> BuildResult:
     """Landed bulk pulls -> one raw CSV table per wanted series.

@@ -8,7 +8,7 @@ operators.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -170,6 +170,23 @@ def peer_benchmark(eligible: DataFrame, method: str = "auto") -> DataFrame:
     return peers.peer_benchmark(eligible, PEER_GROUP, "annual_milk_per_cow_lb", BENCHMARK_NAMES, method=method)
 
 
+def peer_benchmark_by_group(eligible: DataFrame, regions: DataFrame, by: Sequence[str] = ("year", "region_name"),
+                            method: str = "auto") -> DataFrame:
+    """The benchmark per year and region; peers without a region form a group of their own.
+
+    ``regions`` is (state_alpha, region_name); where a state repeats, its least region counts.
+    """
+    one_each = regions.groupBy("state_alpha").agg(F.min("region_name").alias("region_name"))
+    placed = align.attach_lookup(eligible, one_each, ["state_alpha"], how="left")
+    return peers.peer_benchmark(placed, by, "annual_milk_per_cow_lb", BENCHMARK_NAMES, method=method)
+
+
+def quarterly_production(raw: DataFrame) -> DataFrame:
+    """Production per state and quarter, with its share of the national figure."""
+    parsed = clean.parse_measure(raw, "value", "_lb")
+    return rollup.quarterly_figures(parsed, "state_alpha", "year", "reference_period_desc", "_lb", NATIONAL, "production_lb")
+
+
 def attach_benchmark(eligible: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each eligible peer with its year's benchmark; years without one drop out."""
     joined = peers.attach_benchmark(eligible, benchmark.select(*BENCHMARK_COLUMNS), PEER_GROUP)

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.operators import clean, ingest, order_stats, quality, reports
+from panelcraft.operators import clean, ingest, order_stats, quality, reports, revisions
 from panelcraft.operators.align import latest_period as latest_rows
 from panelcraft.plans import build, dairy
 from panelcraft.session import job_dir, scratch_table
+from panelcraft.sources import archive
 from panelcraft.sources import csv as csv_io
 from panelcraft.sources import json as json_io
+from panelcraft.sources.layers import write_table
 from panelcraft.sources.tables import RAW_COLUMNS, RAW_TABLES, read_raw_tables, read_table
 
 # States laid side by side by the pivot report: the large area and the first
@@ -239,6 +241,11 @@ def peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return _stored(bench, "peer_benchmark", "peer_benchmark")
 
 
+def peer_benchmark_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark of annual yield per year and region."""
+    return dairy.peer_benchmark_by_group(_eligible(spark, root, "peer_benchmark_by_group"), _raw(spark, root, "area_regions"))
+
+
 def attach_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """Eligible peers joined to their year's benchmark."""
     return _with_benchmark(spark, root, "attach_benchmark")
@@ -335,6 +342,11 @@ def full_build(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("checks_failed", F.lit(0)).alias("checks_failed"))
 
 
+def gated_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build every layer, but publish nothing that rests on a relation with a failed check."""
+    return build.gated_build(spark, read_raw_tables(spark, root), job_dir(spark, "gated_build", root))
+
+
 def publish_layers(spark: SparkSession, root: str) -> DataFrame:
     """Publish all layers; one row per relation: layer, relation, is_view, n_rows."""
     result = build.full_build(spark, read_raw_tables(spark, root), job_dir(spark, "publish_layers", root))
@@ -402,6 +414,11 @@ def monthly_production(spark: SparkSession, root: str) -> DataFrame:
     return dairy.monthly_production(stage_production(spark, root))
 
 
+def quarterly_production(spark: SparkSession, root: str) -> DataFrame:
+    """Production per state and quarter, also of states that report by quarter only."""
+    return dairy.quarterly_production(_raw(spark, root, "raw_milk_production"))
+
+
 def state_share_of_national(spark: SparkSession, root: str) -> DataFrame:
     """Each state's monthly production as a share of the national figure, ranked per month."""
     return dairy.state_share_of_national(
@@ -514,6 +531,35 @@ def ingest_landed_pulls(spark: SparkSession, root: str) -> DataFrame:
     return result.tables["raw"]
 
 
+def load_archived_pulls(spark: SparkSession, root: str) -> DataFrame:
+    """Archived CSV pulls with differing headers, stored as one raw table."""
+    rows = archive.load_archived_pulls(_raw(spark, root, "archived_pulls"), build.ingest_aliases())
+    return write_table(rows, f"{job_dir(spark, 'load_archived_pulls', root)}/raw/archived_pulls")
+
+
+_FIGURE = ("series_name", "state_alpha", "year", "reference_period_desc")
+# Series name of each stored raw table in the pulls' specs.
+_STORED_SERIES = {
+    "raw_milk_production": "milk_production_monthly",
+    "raw_milk_per_cow": "milk_per_cow_monthly",
+    "raw_cow_inventory": "milk_cow_inventory_monthly",
+    "raw_licensed_herds": "licensed_herds_annual",
+}
+
+
+def revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published version of each landed figure with the time it was valid."""
+    return revisions.version_history(build.resolved_rows(_landed(spark, root), _specs(spark, root)), _FIGURE, "value", "load_time")
+
+
+def compare_pulls(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the landed pulls and the stored series as added, revised, withdrawn or unchanged."""
+    stored = ingest.union_geo_levels(*[_raw(spark, root, table).withColumn("series_name", F.lit(series))
+                                       for table, series in _STORED_SERIES.items()])
+    landed = build.resolved_rows(_landed(spark, root), _specs(spark, root))
+    return revisions.compare_versions(stored, landed, _FIGURE, "value", "load_time")
+
+
 def export_json(spark: SparkSession, root: str) -> DataFrame:
     """Trends mart exported as JSON Lines and read back."""
     return json_io.export_json(_trends(spark, root, "export_json"),

@@ -41,7 +41,8 @@ def composed(name: str) -> str:
 
     visit(name, ())
     ctes = [f"{n} AS (\n{bodies[n]}\n)" for n in order[:-1]]
-    return ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + bodies[name]
+    # In brackets, as some bodies begin with common table expressions of their own.
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{bodies[name]}\n)" if ctes else bodies[name]
 
 
 def reference_sql() -> dict[str, str]:

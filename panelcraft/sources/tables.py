@@ -39,6 +39,10 @@ SPECS_SCHEMA = StructType(
     + [StructField("min_year", IntegerType())]
 )
 
+REGIONS_SCHEMA = StructType([StructField("state_alpha", StringType()), StructField("region_name", StringType())])
+ARCHIVE_SCHEMA = StructType([StructField("file_id", LongType()), StructField("file_name", StringType()),
+                             StructField("content", StringType())])
+
 # Raw series tables of the dairy survey, in build order.
 RAW_TABLES = ("raw_milk_production", "raw_milk_per_cow", "raw_cow_inventory", "raw_licensed_herds")
 LANDED_TABLES = ("landed_state_pull", "landed_national_pull")
@@ -47,6 +51,8 @@ SCHEMAS = {
     **{name: RAW_SCHEMA for name in RAW_TABLES},
     **{name: LANDED_SCHEMA for name in LANDED_TABLES},
     "series_specs": SPECS_SCHEMA,
+    "area_regions": REGIONS_SCHEMA,
+    "archived_pulls": ARCHIVE_SCHEMA,
 }
 
 

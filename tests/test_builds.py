@@ -40,6 +40,24 @@ def test_failed_check_leaves_the_published_tables(spark, tmp_path):
     assert [r.value for r in spark.read.parquet(f"{out}/raw/raw_milk_production").collect()] == ["20,000"]
 
 
+def test_gated_build_keeps_what_rests_on_a_failed_check(spark, tmp_path):
+    def run(unit):
+        tables = _tables(spark, GOOD if unit == "LB" else [(2020, "JAN", "CA", "30,000")])
+        tables["raw_milk_production"] = tables["raw_milk_production"].withColumn("unit_desc", F.lit(unit))
+        rows = build.gated_build(spark, tables, str(tmp_path)).collect()
+        assert len(rows) == len({r.relation for r in rows}) == 15
+        return {r.relation: (r.status, r.rules_failed, r.n_rows) for r in rows}
+
+    good = run("LB")
+    assert good["stage_production"] == good["align_monthly"] == good["build_trends_mart"] == ("published", 0, 1)
+    bad = run("GALLONS")
+    assert bad["raw_milk_production"] == bad["stage_yield"] == ("published", 0, 1)
+    assert bad["stage_production"] == ("failed", 1, None)
+    assert bad["align_monthly"] == bad["build_trends_mart"] == bad["build_consolidation_mart"] == ("skipped", None, None)
+    kept = spark.read.parquet(f"{tmp_path}/intermediate/align_monthly").collect() + spark.table("stage_production").collect()
+    assert [r.milk_production_lb for r in kept] == [20000.0, 20000.0]
+
+
 def test_profile_has_a_row_for_each_value(spark):
     written = raw(spark, [(2020, "JAN", "CA", "1"), (2021, "JAN", None, "2")]).withColumn("series_name", F.lit("s"))
     got = {(r.kind, r.value): r.n_rows for r in build.profile_written(written).collect()}
