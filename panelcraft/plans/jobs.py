@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.operators import clean, ingest, order_stats, quality, reports, revisions
+from panelcraft.operators import clean, forecast, ingest, order_stats, quality, reports, revisions
 from panelcraft.operators.align import latest_period as latest_rows
 from panelcraft.plans import build, dairy
 from panelcraft.session import job_dir, scratch_table
@@ -419,6 +419,12 @@ def quarterly_production(spark: SparkSession, root: str) -> DataFrame:
     return dairy.quarterly_production(_raw(spark, root, "raw_milk_production"))
 
 
+def forecast_production(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's production forecast for the latest twelve months, beside the published figures."""
+    return forecast.seasonal_forecast(_staged(spark, root)["stage_production"], "state_alpha", "month_date",
+                                      "milk_production_lb", forecast_out="forecast_lb", actual_out="actual_lb")
+
+
 def state_share_of_national(spark: SparkSession, root: str) -> DataFrame:
     """Each state's monthly production as a share of the national figure, ranked per month."""
     return dairy.state_share_of_national(
