@@ -49,8 +49,11 @@ def pack_windows(keys: np.ndarray, texts: pa.Array, buckets: int):
         h = words.hashes()
         lowest = _sliding_minimum(run_hashes(h, MINIMISER), WINDOW - MINIMISER + 1)[windows]
         begins = np.flatnonzero(np.append(True, (lowest[1:] != lowest[:-1]) | (np.diff(windows) != 1)))
+        # A minimiser that recurs can hold very many windows together. They are cut where the first
+        # and the last window would no longer hold all words between them, as both stand for the whole.
+        step = np.arange(len(windows)) - np.repeat(begins, np.diff(np.append(begins, len(windows))))
+        begins = np.flatnonzero(step % (WINDOW + 1) == 0)
         first, last = windows[begins], windows[np.append(begins[1:], len(windows)) - 1]
-        # The first and last window of a super-k-mer hold all of its words.
         whole = run_hashes(h, WINDOW)
         same = mix(whole[first] ^ mix(whole[last] + (last - first).astype(np.uint64)))
         bucket = (mix(lowest[begins]) % np.uint64(buckets)).astype(np.int64)

@@ -31,5 +31,12 @@ def test_equals_count_of_windows(spark):
     assert rows == searched(docs)
 
 
+def test_texts_that_differ_only_between_long_runs_keep_their_own_words(spark):
+    docs = [(10 * n + i, f"{n} " * 60 + own + f" {n}" * 60) for n in range(10) for i, own in enumerate(("one", "two", "three"))]
+    got = drop_repeats(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    assert sorted((tuple(r) for r in got.collect()), key=str) == searched(docs)
+    assert {r["kept"] for r in got.collect()} == {"one", "two", "three"}
+
+
 def test_empty_table(spark):
     assert drop_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
