@@ -3,10 +3,11 @@
 The standard library's parser streams a page's events. They are gathered to
 lines, one for each block of text, with the tags met on the way. The ratio of
 text to tags, smoothed over neighbouring lines by a Gaussian, is high in
-running text and low in lists of links; two clusters of the ratios give the
-threshold between them. The parts of the page with a line above it are its
-content. Inside such a part every block stays, short ones too; elements that
-say by name or class that they are no article text are never read.
+running text and low in lists of links; two clusters of their logarithms give
+the threshold between them. The smallest part of the page that holds all lines
+above it is the content. Inside it every block stays, short ones too, except
+parts below the threshold that are nothing but links; elements that say by name
+or class that they are no article text are never read.
 """
 
 from __future__ import annotations
@@ -42,29 +43,36 @@ CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 NOT_NESTED = frozenset("p li dt dd option tr td th".split())
 
 SIGMA = 1.0
+# Characters for each tag from which a line is running text; still longer lines are no more so.
+RUNNING_TEXT = 50
 
 
 class _Lines(HTMLParser):
-    """Gathers (text, tags, part of the page, whether it is marked as the article) for each block."""
+    """Gathers (text, tags, part of the page, whether it is marked as the article, whether it is all links) for each block.
+
+    above: for each part the one around it, which always has a lower number.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, int, bool]] = []
+        self.lines: list[tuple[str, int, int, bool, bool]] = []
+        self.open: list[tuple[str, bool, int, bool, bool]] = []
         self.pieces: list[str] = []
         self.tags = 0
-        self.parts = 0
+        self.all_links = True
+        self.above = [0]
 
-    def _state(self) -> tuple[bool, int, bool]:
-        return self.open[-1][1:] if self.open else (False, 0, False)
+    def _state(self) -> tuple[bool, int, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False, False)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            _, part, article = self._state()
-            self.lines.append((text, self.tags, part, article))
+            _, part, article, _ = self._state()
+            self.lines.append((text, self.tags, part, article, self.all_links))
             self.tags = 0
         self.pieces = []
+        self.all_links = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -76,14 +84,14 @@ class _Lines(HTMLParser):
             return
         if tag in NOT_NESTED and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        skipped, part, article = self._state()
+        skipped, part, article, link = self._state()
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         marked = names and tag != "body" and MARKED.search(CAMEL_CASE.sub("-", names))
         skipped = skipped or tag in SKIPPED or tag == "header" and not article or bool(marked)
         if tag in ("article", "main") and not article or tag in PARTS and not article:
-            self.parts += 1
-            part, article = self.parts, tag in ("article", "main")
-        self.open.append((tag, skipped, part, article))
+            self.above.append(part)
+            part, article = len(self.above) - 1, tag in ("article", "main")
+        self.open.append((tag, skipped, part, article, link or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -97,8 +105,10 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        skipped, _, _, link = self._state()
+        if not skipped:
             self.pieces.append(data)
+            self.all_links = self.all_links and (link or not data.strip())
 
 
 def _threshold(ratios: np.ndarray) -> float:
@@ -115,6 +125,19 @@ def _threshold(ratios: np.ndarray) -> float:
         low, high = new
 
 
+def _inside_common_part(content: set[int], above: list[int]) -> list[bool]:
+    """For each part, whether it lies in the smallest one that holds all of ``content``."""
+    joint = set(content)
+    while len(joint) > 1:
+        last = max(joint)
+        joint.remove(last)
+        joint.add(above[last])
+    inside: list[bool] = []
+    for part, around in enumerate(above):
+        inside.append(part in joint or part > 0 and inside[around])
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The page's article, one block to a line; empty if there is none."""
     parser = _Lines()
@@ -122,17 +145,20 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(article for *_, article in lines):
+    if any(line[3] for line in lines):
         lines = [line for line in lines if line[3]]
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, *_ in lines])
+    ratios = np.log([min(len(text) / max(tags, 1), RUNNING_TEXT) for text, tags, *_ in lines])
     reach = np.arange(-3, 4)
     weights = np.exp(-(reach**2) / (2 * SIGMA**2))
     smooth = np.convolve(np.pad(ratios, 3, "edge"), weights / weights.sum(), "valid")
-    least = _threshold(smooth)
+    # Equal ratios may differ by rounding after the smoothing.
+    least = _threshold(smooth) - 1e-9
     content = {line[2] for line, ratio in zip(lines, smooth) if ratio >= least}
-    return "\n".join(text for text, _, part, _ in lines if part in content)
+    inside = _inside_common_part(content, parser.above)
+    worded = content | {line[2] for line in lines if not line[4]}
+    return "\n".join(text for text, _, part, *_ in lines if inside[part] and part in worded)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

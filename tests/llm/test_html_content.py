@@ -23,6 +23,15 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("long", [0, 5, 9])
+def test_one_very_long_paragraph_leaves_the_other_sections(long):
+    sections = [[f"Part {i}", f"s{i} " * 100, f"t{i} " * (15000 if i == long else 80), "End."] for i in range(10)]
+    menu = "<div><a href='/'>Home</a> <a href='/b'>More</a></div>"
+    html = "".join(f"<section><h2>{a}</h2><p>{b}</p><p>{c}</p><p>{d}</p></section>" for a, b, c, d in sections)
+    for page in (html, f"{menu}<div>{html}</div>{menu}"):
+        assert main_text(f"<body>{page}</body>") == "\n".join(line.strip() for lines in sections for line in lines)
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (1, PAGE)], "page_id long, html string").selectExpr("*", "1 AS Text")
     got = extract_main_text(pages).select("page_id", "text").collect()
