@@ -3,7 +3,8 @@
 A line that stands on a large share of one site's pages belongs to the site
 and not to the page. Shares are taken against the number of the site's own
 pages, so a small site's footer is found as surely as a large one's, and a
-line that is common on one site stays where it is rare.
+line that is common on one site stays where it is rare. Copies of an article
+share its lines too; they count as one page, so the article keeps its text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.columns import without
+from panelcraft.llm.columns import row_key, without
+from panelcraft.llm.ngram_join import link_near_copies
 from panelcraft.session import scratch_table
 
 MOST_SHARE = 0.1
@@ -25,20 +27,35 @@ def _line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _line_keys() -> Column:
+    """The keys of a page's lines, each once."""
+    return F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+
+
 def boilerplate_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """(host, keys): for each host the keys of the lines on over ``most_share`` of its pages.
 
-    pages: (host, text). A line counts once for each page that has it, and
-    only from ``least_pages`` pages on. Lines are counted as hashes, before
-    anything is shuffled by host; a host has at most its mean number of lines
-    a page, divided by ``most_share``, of such lines.
+    pages: (host, text). A line counts once for each page that has it, near
+    copies of one page count as one, and only lines on ``least_pages`` such
+    pages or more are boilerplate. Lines are counted as hashes, before anything
+    is shuffled by host; only pages with a line that is frequent enough are
+    searched for copies. A host has at most its mean number of lines a page,
+    divided by ``most_share``, of such lines.
     """
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
-    lines = pages.select("host", F.explode(keys).alias("key")).where("key IS NOT NULL")
-    counted = lines.groupBy("host", "key").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= least_pages)
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    return counted.join(totals, "host").where(F.col("with_line") > most_share * F.col("pages")).groupBy("host").agg(
-        F.collect_set("key").alias("keys"))
+    totals = scratch_table(pages.groupBy("host").agg(F.count("*").alias("pages")), "site-pages")
+
+    def frequent(counted: DataFrame) -> DataFrame:
+        often = counted.where(F.col("with_line") >= least_pages).join(totals, "host")
+        found = often.where(F.col("with_line") > most_share * F.col("pages"))
+        return found.groupBy("host").agg(F.collect_set("key").alias("keys"))
+
+    lines = pages.select("host", F.explode(_line_keys()).alias("key")).where("key IS NOT NULL")
+    repeated = scratch_table(frequent(lines.groupBy("host", "key").agg(F.count("*").alias("with_line"))), "repeated-lines")
+    having = pages.join(repeated, "host").select(
+        row_key("host", "text").alias("doc_id"), "host", "text", F.array_intersect(_line_keys(), "keys").alias("shared"))
+    linked = link_near_copies(having.where(F.size("shared") > 0))
+    once = linked.select("host", "component_id", F.explode("shared").alias("key")).distinct()
+    return frequent(once.groupBy("host", "key").agg(F.count("*").alias("with_line")))
 
 
 def drop_boilerplate(docs: DataFrame, host: str, most_share: float = MOST_SHARE,
@@ -48,7 +65,8 @@ def drop_boilerplate(docs: DataFrame, host: str, most_share: float = MOST_SHARE,
     Blank lines stay. A page with nothing but such lines is a copy of other
     pages and no page with boilerplate; it stays whole, for the search for
     duplicates to judge. Rows with a NULL host are one site; a NULL text stays
-    NULL and has no lines. Equal rows count as so many pages.
+    NULL and has no lines. Pages that share four fifths of their word 5-grams,
+    equal rows among them, count as one page with a line.
     """
     own = without(docs, ("n_lines", "n_dropped", "_host", "_boiler", "_left"))
     hosted = own.withColumn("_host", F.coalesce(F.concat(F.lit("a"), F.col(host).cast("string")), F.lit("n")))

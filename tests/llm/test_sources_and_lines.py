@@ -59,6 +59,15 @@ def test_lines_common_on_one_site_go(spark):
     assert all(got[i]["text"] == text and got[i]["n_dropped"] == 0 for i, _, text in pages[20:])
 
 
+def test_near_copies_keep_the_lines_they_share(spark):
+    article = [" ".join(f"w{line}x{k}" for k in range(9)) for line in range(20)]
+    copies = ["\n".join([*article[:i], f"changed {i}", *article[i + 1:], "Footer"]) for i in range(6)]
+    others = [f"page {i} has {i} words {i} of {i} its own\nFooter" for i in range(20)]
+    pages = [(i, "x", text) for i, text in enumerate(copies + others)]
+    got = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, source string, text string"), "source").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: text.removesuffix("\nFooter") for i, _, text in pages}
+
+
 def test_licenses_of_files_and_directories(spark):
     files = [("r/LICENSE", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
              ("r/src/a.py", "code"), ("r/src/b.py", "x\nLicensed under the Apache License, Version 2.0\ny"),
