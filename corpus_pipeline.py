@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that stand on a large share of their source's documents."""
+    """Documents without the lines that stand on over a hundredth of their source's documents."""
     cleaned = drop_boilerplate(docs, "source")
     length = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast("long")).select(*docs.columns)

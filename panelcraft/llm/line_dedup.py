@@ -1,6 +1,6 @@
 """Boilerplate lines by their frequency within a site.
 
-A line that stands on a large share of one site's pages belongs to the site
+A line that stands on many of one site's pages belongs to the site
 and not to the page. Shares are taken against the number of the site's own
 pages, so a small site's footer is found as surely as a large one's, and a
 line that is common on one site stays where it is rare. Copies of an article
@@ -16,7 +16,7 @@ from panelcraft.llm.columns import row_key, without
 from panelcraft.llm.ngram_join import link_near_copies
 from panelcraft.session import scratch_table
 
-MOST_SHARE = 0.1
+MOST_SHARE = 0.01
 LEAST_PAGES = 5
 _WHITE = " \t\n\x0b\f\r"
 

@@ -59,6 +59,12 @@ def test_lines_common_on_one_site_go(spark):
     assert all(got[i]["text"] == text and got[i]["n_dropped"] == 0 for i, _, text in pages[20:])
 
 
+def test_lines_on_a_small_part_of_a_site_go(spark):
+    pages = [(i, "x", f"own {i} text {i} here\nFooter" if i % 50 == 0 else f"own {i} text {i} here") for i in range(600)]
+    got = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, source string, text string"), "source").collect()
+    assert all(r["text"] == f"own {r['doc_id']} text {r['doc_id']} here" for r in got)
+
+
 def test_near_copies_keep_the_lines_they_share(spark):
     article = [" ".join(f"w{line}x{k}" for k in range(9)) for line in range(20)]
     copies = ["\n".join([*article[:i], f"changed {i}", *article[i + 1:], "Footer"]) for i in range(6)]
