@@ -14,6 +14,7 @@ from panelcraft.llm.columns import crc_remainder
 from panelcraft.llm.context_mixing import score_texts
 from panelcraft.llm.curriculum import mix_sources
 from panelcraft.llm.decontamination import measure_overlap
+from panelcraft.llm.factorization_machine import fit_quality, score_quality
 from panelcraft.llm.html_content import extract_main_text
 from panelcraft.llm.licenses import scan_licenses
 from panelcraft.llm.line_dedup import drop_boilerplate
@@ -98,3 +99,15 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     held_out = crc_remainder("doc_id", 7) == 2
     return score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality from its words, structure and length, learnt from two thirds of the labels.
+
+    held_out marks the third of the documents whose labels stay unseen.
+    """
+    docs = _read(spark, root, "documents").select("doc_id", "text", "n_chars")
+    held_out = crc_remainder("doc_id", 3) == 1
+    model = fit_quality(docs, _read(spark, root, "labels").where(~held_out), ["n_chars"])
+    return score_quality(docs, model, ["n_chars"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
