@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,3 +39,52 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str], value:
     change = F.when(~F.col("_in_old"), "added").when(F.col("_only_old"), "withdrawn").when(
         F.col("old_value").eqNullSafe(F.col(f"_new.{value}")), "unchanged").otherwise("revised")
     return figures.select(*key, "old_value", f"_new.{value}", f"_new.{published}", change.alias("change"))
+
+
+def latest_rows(rows: DataFrame, key: Sequence[str], published: str) -> DataFrame:
+    """The rows of each figure's latest publication, exact repeats once; ``published`` is left out."""
+    newest = F.max(published).over(Window.partitionBy(*key))
+    return rows.withColumn("_newest", newest).where(F.col(published).eqNullSafe(F.col("_newest"))).drop("_newest", published).distinct()
+
+
+def compare_rows(before: DataFrame, after: DataFrame, group: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """(group, n_rows, change) for each group of rows on either side.
+
+    n_rows counts the rows after. change is added, removed, unchanged (the same
+    rows in any order, repeats counted, numbers equal within ``tolerance``,
+    absolute or relative) or changed. Rows are put in order on both sides and
+    compared pair by pair, so a group should fit a task: a state's year, not a
+    state.
+    """
+    real = [f.name for f in before.schema if f.dataType.typeName() in ("double", "float")]
+    exact = [c for c in before.columns if c not in real]
+    both = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1))).repartition(*group)
+    placed = both.withColumn("_place", F.row_number().over(Window.partitionBy(*group, "_after").orderBy(*exact, *real)))
+
+    def alike(column: str) -> Column:
+        low, high = F.min(column), F.max(column)
+        same = low == high
+        if column in real:
+            same |= F.abs(high - low) <= tolerance * F.greatest(F.lit(1.0), F.abs(high))
+        return F.when(F.count(column) == 0, True).otherwise((F.count(column) == F.count(F.lit(1))) & same)
+
+    measured = [c for c in before.columns if c not in group]
+    pairs = placed.groupBy(*group, "_place").agg(
+        F.sum("_after").alias("_n_after"), (F.count(F.lit(1)) - F.sum("_after")).alias("_n_before"),
+        reduce(lambda a, b: a & b, map(alike, measured), F.lit(True)).alias("_alike"))
+    groups = pairs.groupBy(*group).agg(
+        F.sum("_n_after").alias("n_rows"), F.sum("_n_before").alias("_before"),
+        F.bool_and(F.col("_alike") & (F.col("_n_after") == F.col("_n_before"))).alias("_same"))
+    change = F.when(F.col("_before") == 0, "added").when(F.col("n_rows") == 0, "removed").when(
+        F.col("_same"), "unchanged").otherwise("changed")
+    return groups.select(*group, "n_rows", change.alias("change"))
+
+
+def changed_groups(before: DataFrame, after: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups whose rows differ, found by one aggregate over hashes that no group has to fit a task for."""
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        rows = F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+        return df.select(*group, (rows.cast("decimal(20,0)") * sign).alias("_hash"), F.lit(sign).alias("_sign"))
+    sums = signed(before, -1).unionByName(signed(after, 1)).groupBy(*group).agg(
+        F.sum("_hash").alias("_hash"), F.sum("_sign").alias("_sign"))
+    return sums.where("_hash <> 0 OR _sign <> 0").select(*group)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.functions.values import quoted
@@ -143,3 +143,21 @@ def baseline_index(df: DataFrame, entity: str, period: str, measure: str, out: s
     """
     return positional_changes(df, entity, period, firsts={measure: out}, base=base, tiebreak=tiebreak,
                               method=method)
+
+
+def calendar_changes(df: DataFrame, entity: str, period: str, measures: dict[str, tuple[str, str]], months: int = 12) -> DataFrame:
+    """One row per entity and month, with changes against the same entity exactly ``months`` earlier.
+
+    ``measures`` maps each input column to its (absolute, relative) change.
+    Where rows repeat, the greatest value counts. Unlike the positional
+    changes, no other month ever stands in for a missing one.
+    """
+    figures = df.where(F.col(period).isNotNull()).groupBy(entity, period).agg(*[F.max(c).alias(c) for c in measures])
+    number = F.year(period) * 12 + F.month(period)
+    earlier = Window.partitionBy(entity).orderBy(number).rangeBetween(-months, -months)
+    before = figures.select("*", *[F.max(c).over(earlier).alias(f"_{i}") for i, c in enumerate(measures)])
+    changes = []
+    for i, (measure, (absolute, relative)) in enumerate(measures.items()):
+        change = F.col(measure) - F.col(f"_{i}")
+        changes += [change.alias(absolute), F.try_divide(change, F.col(f"_{i}")).alias(relative)]
+    return before.select(entity, period, *measures, *changes)

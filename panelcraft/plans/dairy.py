@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.operators import align, clean, order_stats, peers, quality, reports, rollup, trends
+from panelcraft.functions.values import month_number
+from panelcraft.operators import align, breaks, clean, disaggregate, ingest, order_stats, peers, quality, reports, rollup, trends
 from panelcraft.operators.quality import Rule
 
 GEO = ("state_alpha", "state_name", "state_fips")
@@ -187,6 +188,87 @@ def quarterly_production(raw: DataFrame) -> DataFrame:
     return rollup.quarterly_figures(parsed, "state_alpha", "year", "reference_period_desc", "_lb", NATIONAL, "production_lb")
 
 
+def monthly_from_quarters(quarterly: DataFrame, staged: DataFrame) -> DataFrame:
+    """Monthly production estimated from each state's quarters, beside the published figure if there is one.
+
+    The nation's months lend their season; a state's own months play no part.
+    """
+    actual = staged.groupBy(*MONTH_KEYS).agg(F.max("milk_production_lb").alias("actual_lb"))
+    nation = actual.where((F.col("state_alpha") == NATIONAL) & (F.col("actual_lb") > 0)).collect()
+    estimates = disaggregate.monthly_from_quarters(
+        quarterly.where(F.col("state_alpha") != NATIONAL), "state_alpha", "production_lb",
+        {r["month_date"]: r["actual_lb"] for r in nation}, "month_date", "estimate_lb")
+    return estimates.join(actual, list(MONTH_KEYS), "left").select(*MONTH_KEYS, "estimate_lb", "actual_lb")
+
+
+def landed_production(landed: DataFrame, spec: DataFrame) -> DataFrame:
+    """(state_alpha, year, month_num, lb): the latest landed production figures, month 0 for whole years.
+
+    ``spec`` is the one row that describes the monthly series; the yearly
+    figures differ from it in their frequency alone. A code gives NULL.
+    """
+    both = spec.drop("freq_desc", "min_year").withColumn("freq_desc", F.explode(F.array(F.lit("MONTHLY"), F.lit("ANNUAL")))).withColumn(
+        "min_year", F.lit(0))
+    rows = clean.parse_measure(ingest.extract_series(landed, both), "Value", "lb")
+    rows = rows.withColumn("month_num", F.when(F.col("freq_desc") == "MONTHLY", month_number("reference_period_desc")).when(
+        F.col("reference_period_desc") == "YEAR", 0))
+    latest = F.max(F.struct("load_time", "lb"))
+    return rows.where("month_num IS NOT NULL").groupBy("state_alpha", "year", "month_num").agg(latest.alias("_latest")).select(
+        "state_alpha", "year", "month_num", "_latest.lb")
+
+
+def estimate_suppressed(figures: DataFrame) -> DataFrame:
+    """Production of the months that a state's published year lacks."""
+    found = disaggregate.open_months(figures, "state_alpha", NATIONAL, "lb")
+    return found.select("state_alpha", F.make_date("year", "month_num", F.lit(1)).alias("month_date"), "is_suppressed", "open_lb", "estimate_lb")
+
+
+def filled_coverage(figures: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The states' share of national production per month, estimates included."""
+    known = figures.where("month_num > 0 AND lb IS NOT NULL").select(
+        "state_alpha", F.make_date("year", "month_num", F.lit(1)).alias("month_date"), F.col("lb").alias("milk_production_lb"))
+    filled = known.unionByName(estimates.select("state_alpha", "month_date", F.col("estimate_lb").alias("milk_production_lb")))
+    return state_coverage_by_month(filled.withColumn("is_us_total", F.col("state_alpha") == NATIONAL))
+
+
+def yoy_same_month(production: DataFrame, yields: DataFrame) -> DataFrame:
+    """Production and yield against the same calendar month a year earlier."""
+    both = align.pick(production, (*MONTH_KEYS, "milk_production_lb")).unionByName(
+        align.pick(yields, (*MONTH_KEYS, "milk_per_cow_lb")), allowMissingColumns=True)
+    return trends.calendar_changes(both, *MONTH_KEYS, MONTHLY_CHANGES)
+
+
+def series_breaks(production: DataFrame) -> DataFrame:
+    """Where a state's share of national production shifts or changes its trend."""
+    known = production.groupBy(*MONTH_KEYS).agg(F.max("milk_production_lb").alias("lb")).where("lb > 0")
+    # One row for each month of the calendar.
+    nation = F.broadcast(known.where(F.col("state_alpha") == NATIONAL).select("month_date", F.col("lb").alias("us_lb")))
+    shares = known.where(F.col("state_alpha") != NATIONAL).join(nation, "month_date").withColumn("share", F.col("lb") / F.col("us_lb"))
+    return breaks.series_breaks(shares, "state_alpha", "month_date", "share")
+
+
+def growth_drivers(production: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each state's yearly change in production split into herd growth and yield growth.
+
+    Both parts weigh the other factor at the mean of the two years, so they add
+    up to the change. A year counts only if all twelve months are known.
+    """
+    both = align.pick(production, (*MONTH_KEYS, "milk_production_lb")).unionByName(
+        align.pick(inventory, (*MONTH_KEYS, "milk_cow_head")), allowMissingColumns=True)
+    months = both.groupBy(*MONTH_KEYS).agg(F.max("milk_production_lb").alias("p"), F.max("milk_cow_head").alias("c"))
+    whole = lambda of, column: F.when(F.count(column) == 12, of(column))
+    years = months.groupBy("state_alpha", F.year("month_date").alias("year")).agg(
+        whole(F.sum, "p").alias("p"), whole(F.avg, "c").alias("c"))
+    before = Window.partitionBy("state_alpha").orderBy("year").rangeBetween(-1, -1)
+    pairs = years.select("*", F.max("p").over(before).alias("p0"), F.max("c").over(before).alias("c0"))
+    # One row for each year of the calendar; the nation's growth needs no inventory.
+    nation = F.broadcast(years.where(F.col("state_alpha") == NATIONAL).select((F.col("year") + 1).alias("year"), F.col("p").alias("us_p0")))
+    known = pairs.where("p IS NOT NULL AND p0 IS NOT NULL AND c > 0 AND c0 > 0").join(nation, "year", "left")
+    return known.selectExpr(
+        "state_alpha", "year", "p - p0 AS production_change_lb", "(c - c0) * (p / c + p0 / c0) / 2 AS herd_effect_lb",
+        "(p / c - p0 / c0) * (c + c0) / 2 AS yield_effect_lb", "try_divide(p - p0, us_p0) AS national_growth_part")
+
+
 def attach_benchmark(eligible: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each eligible peer with its year's benchmark; years without one drop out."""
     joined = peers.attach_benchmark(eligible, benchmark.select(*BENCHMARK_COLUMNS), PEER_GROUP)

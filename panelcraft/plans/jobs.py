@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from panelcraft.operators import clean, forecast, ingest, order_stats, quality, reports, revisions
 from panelcraft.operators.align import latest_period as latest_rows
 from panelcraft.plans import build, dairy
-from panelcraft.session import job_dir, scratch_table
+from panelcraft.plans.refresh import MartStore, build_marts
+from panelcraft.session import job_dir, scratch_path, scratch_table
 from panelcraft.sources import archive
 from panelcraft.sources import csv as csv_io
 from panelcraft.sources import json as json_io
-from panelcraft.sources.layers import write_table
+from panelcraft.sources.layers import write_table, write_tables
 from panelcraft.sources.tables import RAW_COLUMNS, RAW_TABLES, read_raw_tables, read_table
 
 # States laid side by side by the pivot report: the large area and the first
@@ -425,6 +426,41 @@ def forecast_production(spark: SparkSession, root: str) -> DataFrame:
                                       "milk_production_lb", forecast_out="forecast_lb", actual_out="actual_lb")
 
 
+def yoy_same_month(spark: SparkSession, root: str) -> DataFrame:
+    """Production and yield of each state against the same calendar month a year earlier."""
+    s = _staged(spark, root)
+    return dairy.yoy_same_month(s["stage_production"], s["stage_yield"])
+
+
+def monthly_from_quarters(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly production estimated for every state with quarterly figures, most of which publish no months."""
+    return dairy.monthly_from_quarters(quarterly_production(spark, root), stage_production(spark, root))
+
+
+def series_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Straight pieces of each state's share of national production, and the shifts between them."""
+    return dairy.series_breaks(stage_production(spark, root))
+
+
+def estimate_suppressed(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates for withheld and missing months, so that each state's months add up to its published year.
+
+    The states' share of the nation with these estimates is stored beside them as ``coverage``.
+    """
+    spec = _specs(spark, root).where(F.col("spec_id") == PRODUCTION_SPEC_ID)
+    figures = scratch_table(dairy.landed_production(_landed(spark, root), spec), "landed-production")
+    out = job_dir(spark, "estimate_suppressed", root)
+    estimates = write_table(dairy.estimate_suppressed(figures), f"{out}/estimates")
+    write_table(dairy.filled_coverage(figures, estimates), f"{out}/coverage")
+    return estimates
+
+
+def growth_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each state's yearly change in production comes from more cows and how much from better yield."""
+    s = _staged(spark, root)
+    return dairy.growth_drivers(s["stage_production"], s["stage_inventory"])
+
+
 def state_share_of_national(spark: SparkSession, root: str) -> DataFrame:
     """Each state's monthly production as a share of the national figure, ranked per month."""
     return dairy.state_share_of_national(
@@ -566,6 +602,32 @@ def compare_pulls(spark: SparkSession, root: str) -> DataFrame:
     return revisions.compare_versions(stored, landed, _FIGURE, "value", "load_time")
 
 
+def _published_tables(spark: SparkSession, root: str, as_of: str | None = None) -> dict[str, DataFrame]:
+    """The four raw tables as the landed pulls have them, or had them at the time ``as_of``."""
+    landed = _landed(spark, root)
+    if as_of is not None:
+        landed = landed.where(F.col("load_time") <= F.lit(as_of).cast("timestamp_ntz"))
+    rows = scratch_table(revisions.latest_rows(build.resolved_rows(landed, _specs(spark, root)), _FIGURE, "load_time"), "published")
+    return {table: rows.where(F.col("series_name") == series).select(*RAW_COLUMNS) for table, series in _STORED_SERIES.items()}
+
+
+def refresh_build(spark: SparkSession, root: str) -> DataFrame:
+    """The marts of the raw tables brought up to date with the landed pulls; what changed per state and year.
+
+    Every call begins with new marts of its own, so its result is always the same.
+    """
+    store = MartStore(spark, scratch_path(spark, "refresh_build"))
+    store.create(read_raw_tables(spark, root))
+    return store.refresh(_published_tables(spark, root))
+
+
+def build_as_of(spark: SparkSession, root: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """The trends mart from the figures published by ``as_of``; all three marts are stored, current ones stay."""
+    marts = build_marts(_published_tables(spark, root, as_of))
+    out = f"{job_dir(spark, 'build_as_of', root)}/{as_of.replace(' ', 'T').replace(':', '-')}"
+    return write_tables({f"{out}/{name}": mart for name, mart in marts.items()})[f"{out}/build_trends_mart"]
+
+
 def export_json(spark: SparkSession, root: str) -> DataFrame:
     """Trends mart exported as JSON Lines and read back."""
     return json_io.export_json(_trends(spark, root, "export_json"),

@@ -27,3 +27,9 @@ def test_headers_differ_from_file_to_file(spark):
     empty = dict.fromkeys(RAW_COLUMNS)
     want = [(0, empty | {"value": "7"}), (0, empty | {"year": 2020, "value": "5"}), (1, empty | {"year": 2021, "value": "8"})]
     assert got == [(i, *row.values()) for i, row in want]
+
+
+def test_lone_carriage_returns_empty_first_lines_and_byte_order_marks(spark):
+    got = _load(spark, "\ufeffyear,value\r\n2020,a\rb\r\n2021,\"c\r\nd\r\"\n", "\n\r\nyear,value\n2022,\ue000\r\r\n", "\ufeff\nvalue,year\nx,2023")
+    assert [(i, row[0], row[-1]) for i, *row in got] == [
+        (0, 2020, "a\rb"), (0, 2021, "c\r\nd\r"), (1, 2022, "\ue000\r"), (2, 2023, "x")]
