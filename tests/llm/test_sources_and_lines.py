@@ -4,10 +4,12 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcraft.llm.curriculum import mix_sources, training_order
 from panelcraft.llm.licenses import scan_licenses
 from panelcraft.llm.line_dedup import drop_boilerplate
+from panelcraft.llm.ngram_join import drop_near_copies
 
 
 def shared_out(sizes, weights=(3, 1, 2), volume=1.5, most=2):
@@ -50,6 +52,35 @@ def test_mix_meets_targets(spark):
     assert [r["position"] for r in order] == sorted(r["position"] for r in order)
 
 
+def cleaned_pages(spark, pages):
+    """What line dedup and the search for near copies leave of pages of one site."""
+    frame = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").withColumn("source", F.lit("x"))
+    return [r["text"] for r in drop_near_copies(drop_boilerplate(frame, "source").select("doc_id", "text", "source")).orderBy("doc_id").collect()]
+
+
+def test_pages_with_more_boilerplate_than_text_keep_their_own(spark):
+    pick = random.Random(2)
+    words = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+    shared = [words(50) for _ in range(10)]
+    own = [words(40) for _ in range(40)]
+    assert cleaned_pages(spark, ["\n".join([*shared[:5], text, *shared[5:]]) for text in own]) == own
+
+
+def test_footer_goes_from_a_site_of_copies_and_one_of_each_article_stays(spark):
+    pick = random.Random(3)
+    words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    articles = [[words(30) for _ in range(6)] for _ in range(10)]
+
+    def edited(article, i):
+        lines = [list(line) for line in article]
+        if i:
+            lines[i % 6][i % 30] = f"edit{i}"
+        return "\n".join([*map(" ".join, lines), "About us | Contact | Terms"])
+
+    left = cleaned_pages(spark, [edited(article, i // 4) for i in range(200) for article in articles])
+    assert left == ["\n".join(map(" ".join, article)) for article in articles]
+
+
 def test_lines_common_on_one_site_go(spark):
     pages = [(i, "x", f"own {i}\n Footer \n\nmore {i}") for i in range(20)] + [(20 + i, None, f"own {i}\nFooter") for i in range(2)]
     pages += [(30, "x", None), (31, "x", ""), (32, "x", "Footer"), (33, "y", "Footer\na")] + [(40 + i, "z", f"t{i}\nt") for i in range(4)]
