@@ -6,6 +6,10 @@ clean only if every sentence is. Trained against document labels, the blame
 settles on the sentences that toxic documents have and clean ones lack, so
 the same model also points at the offending sentences.
 
+Every harmless sentence keeps a small chance of being toxic. Joined over a
+book these chances would add up to certainty, so of the sentences that are
+likelier clean than toxic only the worst one counts, save for close calls.
+
 A sentence's features are its words and their first four, five and six bytes
 (case of A-Z ignored), hashed into a table of fixed size.
 """
@@ -30,6 +34,8 @@ MOST_PER_CLASS = 4000
 # Least chi-square between a feature and the label for the feature to count.
 LEAST_CHI_SQUARE = 11.0
 STEPS = 400
+# Log odds of a sentence between which its say in the document's score rises from none to all.
+BACKGROUND = (-1.0, 0.0)
 
 _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[list(b".!?")] = True
@@ -61,9 +67,10 @@ def _sentences(words: Words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def fit_arrays(column: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+def fit_arrays(column: pa.Array, toxic: np.ndarray, share: float | None = None) -> ToxicityModel:
     """Fit the sentence model to document labels by gradient steps on the noisy-or likelihood.
 
+    The toxic texts weigh ``share`` of all, by default as many as there are.
     Without both classes nothing can be learnt and every text scores 0.
     """
     size = 1 << TABLE_BITS
@@ -104,12 +111,14 @@ def fit_arrays(column: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     w, bias = np.zeros(len(chosen)), -4.0
     mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     n = len(toxic)
+    share = ill / n if share is None else share
+    weight = np.where(toxic == 1, share / ill, (1 - share) / well)
     for step in range(1, STEPS + 1):
         z = bias + np.bincount(place, w[feature], minlength=sentences)
         log_clean = -np.logaddexp(0, z)
         all_clean = np.exp(np.bincount(doc, log_clean, minlength=n))
         pull = np.where(toxic == 1, all_clean / np.maximum(1 - all_clean, 1e-9), -1.0)
-        slope = pull[doc] * np.exp(-np.logaddexp(0, -z)) / n
+        slope = pull[doc] * np.exp(-np.logaddexp(0, -z)) * weight[doc]
         change = np.append(np.bincount(feature, slope[place], minlength=len(chosen)) - 1e-5 * w, slope.sum())
         mean = 0.9 * mean + 0.1 * change
         square = 0.99 * square + 0.01 * change**2
@@ -125,16 +134,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_
 
     At most ``most_per_class`` documents of each class are used, those whose
     id hashes lowest, so reruns choose the same; the fit is one bounded task.
-    Labels or ids that are NULL are left out.
+    Each class keeps the weight that it has among all labels, so tables of any
+    size give alike scores. Labels or ids that are NULL are left out.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
+    share = known.agg(F.avg("toxic")).head()[0]
     order = [F.xxhash64("doc_id"), "doc_id", "toxic"]
     chosen = [known.where(F.col("toxic") == label).orderBy(*order).limit(most_per_class) for label in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
 
     def fit(parts):
         rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *parts]).sort_values(["doc_id", "toxic"])
-        model = fit_arrays(pa.array(rows["text"], pa.string(), from_pandas=True), rows["toxic"].to_numpy(np.int64))
+        model = fit_arrays(pa.array(rows["text"], pa.string(), from_pandas=True), rows["toxic"].to_numpy(np.int64), share)
         where = np.flatnonzero(model.weights).astype(np.int32)
         yield pd.DataFrame({"place": [where.tobytes()], "weight": [model.weights[where].tobytes()], "bias": [model.bias]})
 
@@ -157,7 +168,11 @@ def score_arrays(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, li
             continue
         z = model.bias + np.add.reduceat(model.weights[_features(words)].sum(0), first)
         doc = words.text_of_word()[first]
-        scores[low:high] = -np.expm1(np.bincount(doc, -np.logaddexp(0, z), minlength=high - low))
+        evidence = np.logaddexp(0, z)
+        worst = np.zeros(high - low)
+        np.maximum.at(worst, doc, evidence)
+        heard = np.clip((z - BACKGROUND[0]) / (BACKGROUND[1] - BACKGROUND[0]), 0, 1)
+        scores[low:high] = -np.expm1(-np.maximum(worst, np.bincount(doc, evidence * heard, minlength=high - low)))
         last = np.append(first[1:], len(words.start)) - 1
         for s in np.flatnonzero(z >= 0):
             offending[low + doc[s]].append(bytes(data[words.start[first[s]]:words.end[last[s]]]).decode())

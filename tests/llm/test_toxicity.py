@@ -31,6 +31,15 @@ def test_held_out_documents_and_sentences(spark):
     assert sum("Grobnak" in s for s in found) >= 0.95 * len(found) > 40
 
 
+def test_length_makes_no_text_toxic(spark):
+    docs, labels = made_up(600)
+    model = fit_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    book = "\n".join(text for (_, text), (_, toxic) in zip(docs, labels) if not toxic) * 20
+    rows = spark.createDataFrame([(1, book), (2, book + " You Grobnakc w1.")], "doc_id long, text string")
+    clean, toxic = score_toxicity(rows, model).orderBy("doc_id").collect()
+    assert clean["score"] < 0.5 <= toxic["score"] and toxic["offending"] == ["You Grobnakc w1."]
+
+
 def test_without_labels(spark):
     texts = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = fit_toxicity(texts, spark.createDataFrame([], "doc_id long, toxic int"))
