@@ -23,6 +23,24 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+ARTICLE = "<article><h1>Title</h1><p>Some text.</p></article>"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f'<html class="no-banner"><body><div class="has-sidebar">{ARTICLE}</div>', "Title\nSome text."),
+    (f'<div class="nav-open wrapper">{ARTICLE}<div class="sidebar"><p>More</p></div></div>', "Title\nSome text."),
+    (f'<div class="comments menu">{ARTICLE}</div><p>Other</p>', "Title\nSome text."),
+    (f'<main>{ARTICLE}<div class="comments"><article>Nice.</article></div></main>', "Title\nSome text."),
+    (f'<div id="sidebar"><div class="nav">x</div><p>{"text " * 50}</p></div>', ("text " * 50).strip()),
+    ('<article><section id="search-algorithms"><h2>Search algorithms</h2><p class="market-share">a</p></section></article>', "Search algorithms\na"),
+    ('<article><p class="notice">Cookies<h1>Title</h1><p>a</article>', "Title\na"),
+    ('<article><p>Some text of a page.</p><div><a href="/b">B</a> <a href="/c">C</a> <a href="/d">D</a></div></article>', "Some text of a page."),
+    ('<article><p>a</p><div class="ad-slot-300x250">b</div><div class="socialShare">c</div><ul class="user-comments"><li>d</ul></article>', "a"),
+])
+def test_names_do_not_hide_the_article(html, text):
+    assert main_text(html) == text
+
+
 @pytest.mark.parametrize("long", [0, 5, 9])
 def test_one_very_long_paragraph_leaves_the_other_sections(long):
     sections = [[f"Part {i}", f"s{i} " * 100, f"t{i} " * (15000 if i == long else 80), "End."] for i in range(10)]
