@@ -19,31 +19,54 @@ from panelcraft.llm.toxicity import fit_toxicity, score_toxicity
 from panelcraft.session import scratch_table
 
 
+def _whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and every row as it is under ``_row``, so that what a step adds never clashes with it."""
+    return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are likelier clean than toxic; a fifth of the labels is kept back for evaluation."""
+    """Documents that are likelier clean than toxic; a fifth of the labels is kept back for evaluation.
+
+    NULL and empty texts are clean. Repeated rows are judged alike.
+    """
     labels = spark.read.parquet(f"{root}/labels.parquet").where(crc_remainder("doc_id", 5) != 0)
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where("score < 0.5").select(*docs.columns)
+    rows = _whole_rows(docs, "doc_id", "text")
+    return score_toxicity(rows, fit_toxicity(docs, labels)).where("score < 0.5").select("_row.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that stand on over a hundredth of their source's documents."""
-    cleaned = drop_boilerplate(docs, "source")
-    length = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", length.cast("long")).select(*docs.columns)
+    """Documents without the lines that stand on over a hundredth of their source's documents.
+
+    NULL texts stay NULL, and documents without a source are one source.
+    Repeated rows stay and lose the same lines. n_chars follows the text.
+    """
+    cleaned = drop_boilerplate(_whole_rows(docs, "source", "text"), "source")
+    length = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("_row.n_chars")).cast("long")
+    changed = {"text": F.col("text"), "n_chars": length}
+    return cleaned.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that shares four fifths of its word 5-grams."""
+    """One document of each group that shares four fifths of its word 5-grams.
+
+    NULL and empty texts are in no group and stay; of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that share no ten words in a row with the benchmark."""
+    """Documents that share no ten words in a row with the benchmark.
+
+    NULL and empty texts share nothing and stay. Repeated rows are judged alike.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def mix_for_training(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The sources mixed to their target weights, one row for each copy in training order."""
+    """The sources mixed to their target weights, one row for each copy in training order.
+
+    NULL and empty texts have no words to take and stay out. Repeated rows are mixed as documents of their own.
+    """
     return training_order(docs)
 
 
