@@ -75,11 +75,16 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     return drop_boilerplate(docs, "source")
 
 
-def page_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """The license of every web page, named by itself or by the part of the site above it."""
+def text_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The license of every web page and document, named by itself or by a license page of the site above it.
+
+    A page's directories are those of its URL; a document lies in its source.
+    """
     pages = _read(spark, root, "pages").select(
         "page_id", "url", F.regexp_replace("url", r"^[a-z]+://|[?#].*$", "").alias("path"), F.col("html").alias("text"))
-    return scan_licenses(pages)
+    docs = _read(spark, root, "documents").select("doc_id", F.concat_ws("/", "source", "doc_id").alias("path"), "text")
+    return scan_licenses(pages.unionByName(docs, allowMissingColumns=True)).select(
+        "page_id", "doc_id", "url", "license", "cosine", "inherited_from")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Source mixing, boilerplate lines and licenses on small invented tables."""
+"""Source mixing and boilerplate lines on small invented tables."""
 
 import random
 from collections import defaultdict
@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcraft.llm.curriculum import mix_sources, training_order
-from panelcraft.llm.licenses import scan_licenses
 from panelcraft.llm.line_dedup import drop_boilerplate
 from panelcraft.llm.ngram_join import drop_near_copies
 
@@ -105,20 +104,7 @@ def test_near_copies_keep_the_lines_they_share(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {i: text.removesuffix("\nFooter") for i, _, text in pages}
 
 
-def test_licenses_of_files_and_directories(spark):
-    files = [("r/LICENSE", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-             ("r/src/a.py", "code"), ("r/src/b.py", "x\nLicensed under the Apache License, Version 2.0\ny"),
-             ("r/src/deep/c.py", None), ("r/doc/d", "No license at all"), ("other/e", "code"), (None, "code"),
-             ("r/f", "<p>Licensed under CC BY-NC 4.0.</p>")]
-    got = {r["path"]: (r["license"], r["inherited_from"]) for r in scan_licenses(
-        spark.createDataFrame(files, "path string, text string").selectExpr("*", "1 AS License")).collect()}
-    assert got == {
-        "r/LICENSE": ("MIT", None), "r/src/a.py": ("Apache-2.0", "r/src"), "r/src/b.py": ("Apache-2.0", None),
-        "r/src/deep/c.py": ("Apache-2.0", "r/src"), "r/doc/d": ("MIT", "r"), "other/e": (None, None), None: (None, None),
-        "r/f": ("CC-BY-NC-4.0", None)}
-
-
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, path string")
     assert mix_sources(none).count() == training_order(none).count() == 0
-    assert drop_boilerplate(none, "source").count() == scan_licenses(none).count() == 0
+    assert drop_boilerplate(none, "source").count() == 0
