@@ -7,11 +7,15 @@ their own name and return what they stored, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.operators import clean, forecast, ingest, order_stats, quality, reports, revisions
+from panelcraft.functions.values import parsed_number
+from panelcraft.operators import clean, discovery, forecast, ingest, order_stats, quality, reports, revisions
 from panelcraft.operators.align import latest_period as latest_rows
+from panelcraft.operators.sketches import ProfileStore
 from panelcraft.plans import build, dairy
 from panelcraft.plans.refresh import MartStore, build_marts
 from panelcraft.session import job_dir, scratch_path, scratch_table
@@ -602,6 +606,23 @@ def compare_pulls(spark: SparkSession, root: str) -> DataFrame:
     return revisions.compare_versions(stored, landed, _FIGURE, "value", "load_time")
 
 
+def profile_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals of each series after every month's pull, from one small stored profile a pull."""
+    store = ProfileStore(spark, f"{job_dir(spark, 'profile_sketches', root)}/profiles")
+    store.create(build.resolved_rows(_landed(spark, root), _specs(spark, root)),
+                 F.col("load_time"), F.col("state_alpha"), parsed_number("value"))
+    return store.totals()
+
+
+def discover_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and column dependencies that the raw tables keep to but for 1 % of their rows: candidates for checks."""
+    tables = read_raw_tables(spark, root)
+    # The searches are independent and each has many short steps, so they run side by side.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        found = pool.map(lambda name: discovery.discover_rules(tables[name].select(*RAW_COLUMNS), name), tables)
+        return ingest.union_geo_levels(*found)
+
+
 def _published_tables(spark: SparkSession, root: str, as_of: str | None = None) -> dict[str, DataFrame]:
     """The four raw tables as the landed pulls have them, or had them at the time ``as_of``."""
     landed = _landed(spark, root)
