@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcraft.functions.values import parsed_number
 from panelcraft.operators import clean, discovery, forecast, ingest, order_stats, quality, reports, revisions
 from panelcraft.operators.align import latest_period as latest_rows
+from panelcraft.operators.clusters import cluster_rows
 from panelcraft.operators.sketches import ProfileStore
 from panelcraft.plans import build, dairy
 from panelcraft.plans.refresh import MartStore, build_marts
@@ -251,6 +252,25 @@ def peer_benchmark_by_group(spark: SparkSession, root: str) -> DataFrame:
     return dairy.peer_benchmark_by_group(_eligible(spark, root, "peer_benchmark_by_group"), _raw(spark, root, "area_regions"))
 
 
+def peer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The latest year's peers in five groups of similar herd size, yield and season, found from the data."""
+    annual = _stored_annual(spark, root, "peer_clusters")
+    peers = dairy.eligible_peers(annual)
+    year = F.lit(peers.agg(F.max("year")).head()[0])
+    yields = peers.where(F.col("year") == year).groupBy("state_alpha").agg(
+        F.max("annual_milk_per_cow_lb").alias("annual_milk_per_cow_lb"))
+    sizes = _herds(spark, root, annual).where((F.col("year") == year) & (F.col("cows_per_herd") > 0)).groupBy("state_alpha").agg(
+        F.ln(F.max("cows_per_herd")).alias("ln_herd_size"))
+    months = _staged(spark, root)["stage_production"].where(F.col("year") == year).groupBy("state_alpha", "month_num").agg(
+        F.max("milk_production_lb").alias("lb")).where("lb IS NOT NULL")
+    seasons = months.groupBy("state_alpha").agg(
+        F.count(F.lit(1)).alias("n"), F.try_divide(F.sum(F.when(F.col("month_num").between(4, 6), F.col("lb"))), F.sum("lb")).alias(
+            "spring_share")).where("n = 12").drop("n")
+    measures = ["ln_herd_size", "annual_milk_per_cow_lb", "spring_share"]
+    return cluster_rows(sizes.join(yields, "state_alpha").join(seasons, "state_alpha"), "state_alpha", measures).select(
+        "state_alpha", "cluster", *measures)
+
+
 def attach_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """Eligible peers joined to their year's benchmark."""
     return _with_benchmark(spark, root, "attach_benchmark")
