@@ -32,9 +32,10 @@ def seasonal_forecast(monthly: DataFrame, entity: str, month: str, measure: str,
     seasons = known.groupBy(entity, F.month(month).alias("_month")).agg(
         F.count(F.lit(1)).alias("_n"), F.avg(t).alias("_t"), F.avg(log).alias("_log"),
         F.covar_pop(t, log).alias("_both"), F.var_pop(t).alias("_spread"))
+    # A short history may have no calendar month twice and so no trend; it has too few values for a forecast.
     mean = lambda c: F.sum(F.col(c) * F.col("_n")) / F.sum("_n")
     fitted = seasons.groupBy(entity).agg(
-        F.sum("_n").alias("_n"), (mean("_both") / mean("_spread")).alias("_slope"), mean("_t").alias("_t"), mean("_log").alias("_log"),
+        F.sum("_n").alias("_n"), F.try_divide(mean("_both"), mean("_spread")).alias("_slope"), mean("_t").alias("_t"), mean("_log").alias("_log"),
         F.map_from_entries(F.collect_list(F.struct("_month", F.struct("_t", "_log")))).alias("_seasons"),
     ).where(F.col("_n") >= LEAST_MONTHS)
     ahead = fitted.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(11)))).withColumn(

@@ -27,3 +27,9 @@ def test_rests_on_earlier_months_only(spark):
     assert {k: round(v[0], 6) for k, v in plain.items()} == {k: round(v[0], 6) for k, v in changed.items()}
     assert changed["A", month(2020, 1)][1] == 9.0 and plain["A", month(2020, 1)][1] is None
     assert all(abs(v[0] / (100 + 10 * (d.month - 1)) - 1) < 1e-9 for (_, d), v in plain.items())
+
+
+def test_entities_with_one_value_get_no_forecast(spark):
+    rows = [("A", month(2018 + m // 12, m % 12 + 1), 100.0) for m in range(24)] + [("B", month(2019, 5), 7.0)]
+    got = seasonal_forecast(spark.createDataFrame(rows, "s string, d date, v double"), "s", "d", "v", datetime.date(2020, 1, 1))
+    assert [r.s for r in got.collect()] == ["A"] * 12
