@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from panelcraft.functions.values import quoted, ratio
 # by shuffle. A row count is checked first, so the broadcast never grows with
 # the data unnoticed.
 BROADCAST_MAX_ROWS = 200_000
+# About how many rows one task of a clustered layout holds at most.
+ROWS_PER_TASK = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -58,7 +61,7 @@ def align_series(
     return panel
 
 
-def cluster(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+def cluster(frames: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> list[DataFrame]:
     """Hash-partition each frame by ``keys``.
 
     Distinct keys and equi-joins whose columns include all of ``keys`` then
@@ -66,8 +69,15 @@ def cluster(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]
     Pass the join grain (entity and period), not the entity alone: an entity
     alone gives only as many busy tasks as there are entities, and one large
     entity would sit in a single task.
+
+    The rows are counted first: where the session's shuffle partitions would
+    hold more than ``rows_per_task`` each, there are more of them, so that the
+    memory of a task does not grow with the input.
     """
-    return [f.repartition(*keys) for f in frames]
+    rows = reduce(DataFrame.unionAll, [f.select(F.lit(1)) for f in frames]).count()
+    parts = -(-rows // rows_per_task)
+    more = [parts] if parts > int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return [f.repartition(*more, *keys) for f in frames]
 
 
 def attach_ratio(

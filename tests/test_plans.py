@@ -1,7 +1,9 @@
 """Plan shape: no Python in the hot path, pushdown, and shuffle reuse."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelcraft.operators.align import cluster
 from panelcraft.plans import jobs
 
 QUERIES = ["align_monthly", "annual_panel", "yoy_monthly", "productivity_ranking", "kpi_snapshot",
@@ -68,3 +70,10 @@ def test_state_filter_reaches_every_scan(spark, data_dir, name, code):
         assert scans and all(code in line.split("PushedFilters")[1] for line in scans)
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_clustered_layout_has_more_parts_for_more_rows(spark):
+    rows = spark.range(1000).withColumn("k", F.col("id") % 500)
+    few, many = cluster([rows, rows], ["k"]), cluster([rows, rows], ["k"], rows_per_task=50)
+    assert [f.rdd.getNumPartitions() for f in many] == [40, 40]
+    assert all(f.rdd.getNumPartitions() < 40 for f in few)
