@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from panelcraft.llm import ngram_join
 from panelcraft.llm.ngram_join import link_near_copies
 
 
@@ -57,3 +59,27 @@ def test_equals_comparison_of_all_pairs(spark, seed, frequent, block):
 
 def test_empty_table(spark):
     assert link_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_of_common_passages_form_no_cluster(spark):
+    # Made-up texts of ten passages each out of a hundred: all share some with others, no two share most.
+    pick = random.Random(5)
+    passages = [" ".join(f"w{pick.randrange(10**6)}" for _ in range(20)) for _ in range(100)]
+    docs = [(i, " ".join(pick.sample(passages, 10))) for i in range(400)]
+    docs += [(400 + i, docs[i][1] + " end") for i in range(5)]
+    own = spark.createDataFrame(docs, "doc_id long, text string")
+    texts = ngram_join._describe(own).withColumnRenamed("doc_id", "least_id")
+    assert ngram_join._clusters(own, texts, ngram_join.FREQUENT).count() == 5
+    assert link_near_copies(own).where("doc_id <> component_id").count() == 5
+
+
+def test_sketches_never_rule_out_a_link():
+    pick = np.random.default_rng(2)
+    for n in (1, 4, 60, 127, 130, 1000):
+        one = pick.integers(0, 2**63, n, np.uint64)
+        sets = [np.sort(x) for x in (one, one[:-(-n * 4 // 5)], np.append(one, pick.integers(0, 2**63, n // 4, np.uint64)),
+                                     pick.integers(0, 2**63, n, np.uint64))]
+        size = np.array([len(x) for x in sets])
+        words, begin = ngram_join.set_sketches(np.concatenate(sets), np.append(0, np.cumsum(size)))
+        got = ngram_join.may_link(np.zeros(4, int), np.arange(4), size, words, begin)
+        assert got[:3].all() and (n < 60 or not got[3])
