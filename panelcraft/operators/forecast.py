@@ -43,4 +43,5 @@ def seasonal_forecast(monthly: DataFrame, entity: str, month: str, measure: str,
     # A calendar month without values in these years takes the mean of all.
     near = F.coalesce(F.try_element_at("_seasons", F.month(month)), F.struct("_t", "_log"))
     guess = F.exp(near["_log"] + F.col("_slope") * (F.col("_ahead") - near["_t"]))
-    return join_null_safe(ahead.select(entity, month, guess.alias(forecast_out)), values, [entity, month], "left")
+    # The values grow with the input, so they are never broadcast, however small their files look.
+    return join_null_safe(ahead.select(entity, month, guess.alias(forecast_out)), values.hint("merge"), [entity, month], "left")

@@ -198,7 +198,8 @@ def monthly_from_quarters(quarterly: DataFrame, staged: DataFrame) -> DataFrame:
     estimates = disaggregate.monthly_from_quarters(
         quarterly.where(F.col("state_alpha") != NATIONAL), "state_alpha", "production_lb",
         {r["month_date"]: r["actual_lb"] for r in nation}, "month_date", "estimate_lb")
-    return estimates.join(actual, list(MONTH_KEYS), "left").select(*MONTH_KEYS, "estimate_lb", "actual_lb")
+    # The published figures grow with the survey, so they are never broadcast, however small their files look.
+    return estimates.join(actual.hint("merge"), list(MONTH_KEYS), "left").select(*MONTH_KEYS, "estimate_lb", "actual_lb")
 
 
 def landed_production(landed: DataFrame, spec: DataFrame) -> DataFrame:

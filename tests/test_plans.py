@@ -1,5 +1,7 @@
 """Plan shape: no Python in the hot path, pushdown, and shuffle reuse."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,12 @@ def test_state_filter_reaches_every_scan(spark, data_dir, name, code):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+def test_published_figures_are_not_broadcast(spark, data_dir):
+    for name in ("monthly_from_quarters", "forecast_production"):
+        plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+        assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin", name
+
+
 def test_clustered_layout_has_more_parts_for_more_rows(spark):
     rows = spark.range(1000).withColumn("k", F.col("id") % 500)
     few, many = cluster([rows, rows], ["k"]), cluster([rows, rows], ["k"], rows_per_task=50)
