@@ -33,23 +33,23 @@ def _panel(staged: Mapping[str, DataFrame]) -> DataFrame:
     return dairy.monthly_panel(staged["stage_production"], staged["stage_yield"], staged["stage_inventory"])
 
 
-def _state_marts(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The marts in which a state's rows rest on its own figures alone."""
-    panel = scratch_table(_panel(staged), "panel")
-    herds = scratch_table(dairy.herd_counts(staged["stage_herds"], dairy.annual_panel(panel)), "herds")
+def _state_marts(panel: DataFrame, staged_herds: DataFrame) -> dict[str, DataFrame]:
+    """The marts in which a state's rows rest on its own figures alone, over a stored monthly panel."""
+    herds = scratch_table(dairy.herd_counts(staged_herds, dairy.annual_panel(panel)), "herds")
     return {"build_trends_mart": dairy.trends_mart(panel, method="auto"),
             "build_consolidation_mart": dairy.consolidation_mart(herds, method="auto")}
 
 
-def _ranking(staged: Mapping[str, DataFrame]) -> DataFrame:
+def _ranking(panel: DataFrame) -> DataFrame:
     """The mart in which a year's rows rest on that year's figures of all states."""
-    return dairy.ranking_mart(scratch_table(dairy.annual_panel(_panel(staged)), "annual-panel"))
+    return dairy.ranking_mart(scratch_table(dairy.annual_panel(panel), "annual-panel"))
 
 
 def build_marts(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The three marts over the four raw tables."""
     staged = dairy.stage_all(raw)
-    return _state_marts(staged) | {"build_ranking_mart": _ranking(staged)}
+    panel = scratch_table(_panel(staged), "panel")
+    return _state_marts(panel, staged["stage_herds"]) | {"build_ranking_mart": _ranking(panel)}
 
 
 @dataclass
@@ -110,10 +110,12 @@ class MartStore:
         # Herd counts have no part in the ranking.
         years = broadcast_if_small(scratch_table(changed.where("relation <> 'stage_herds'").select("year").distinct(), "changed-years"))
 
-        of_states = {name: join_null_safe(df, states, ["state_alpha"], "left_semi") for name, df in after.items()}
-        of_years = {name: join_null_safe(df, years, ["year"], "left_semi") for name, df in after.items()}
-        anew = {name: (mart, states, ["state_alpha"]) for name, mart in _state_marts(of_states).items()}
-        anew["build_ranking_mart"] = (_ranking(of_years), years, ["year"])
+        # A month's rows rest on its state and year alone, so one panel of all that either needs serves every mart.
+        panel = scratch_table(_panel({name: _of_either(df, states, years) for name, df in after.items()}), "panel")
+        herds = join_null_safe(after["stage_herds"], states, ["state_alpha"], "left_semi")
+        of_states = join_null_safe(panel, states, ["state_alpha"], "left_semi")
+        anew = {name: (mart, states, ["state_alpha"]) for name, mart in _state_marts(of_states, herds).items()}
+        anew["build_ranking_mart"] = (_ranking(join_null_safe(panel, years, ["year"], "left_semi")), years, ["year"])
         reports = [self._plan(number, name, *anew[name]) for name in MARTS]
         report = write_table(reports[0].unionByName(reports[1]).unionByName(reports[2]), f"{self.path}/changes/{number}/report")
         self._note(number, "planned")
@@ -148,6 +150,13 @@ class MartStore:
         self._note(number, "done")
 
 
+def _of_either(df: DataFrame, states: DataFrame, years: DataFrame) -> DataFrame:
+    """The rows of any of ``states`` or ``years``, each row once."""
+    marked = join_null_safe(join_null_safe(df, states.withColumn("_state", F.lit(True)), ["state_alpha"], "left"),
+                            years.withColumn("_year", F.lit(True)), ["year"], "left")
+    return marked.where("_state OR _year").drop("_state", "_year")
+
+
 def _changed_figures(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """(relation, state_alpha, year) wherever staged rows differ in anything but their labels."""
     found = None

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from panelcraft.operators.revisions import compare_rows, latest_rows
-from panelcraft.plans import jobs
+from panelcraft.plans import jobs, refresh
 from panelcraft.plans.reference_sql import composed
 from panelcraft.plans.refresh import MARTS, MartStore, build_marts
 from tests.compare import compare, duckdb_with_tables, normalized
@@ -55,6 +55,13 @@ def test_one_revised_month_rewrites_its_partitions_only(spark, tmp_path):
     assert _files(tmp_path / "store/marts") == now
 
 
+def test_one_monthly_panel_serves_all_marts(spark, monkeypatch):
+    panel, built = refresh._panel, []
+    monkeypatch.setattr(refresh, "_panel", lambda staged: built.append(staged) or panel(staged))
+    assert set(build_marts(_tables(spark, ("US", "CA")))) == set(MARTS)
+    assert len(built) == 1
+
+
 def test_states_and_years_come_and_go_and_a_stopped_refresh_is_finished(spark, tmp_path, monkeypatch):
     store = MartStore(spark, str(tmp_path / "store"), parts=2)
     store.create(_tables(spark, ("US", "CA", "WI")))
