@@ -43,8 +43,10 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str], value:
 
 def latest_rows(rows: DataFrame, key: Sequence[str], published: str) -> DataFrame:
     """The rows of each figure's latest publication, exact repeats once; ``published`` is left out."""
-    newest = F.max(published).over(Window.partitionBy(*key))
-    return rows.withColumn("_newest", newest).where(F.col(published).eqNullSafe(F.col("_newest"))).drop("_newest", published).distinct()
+    # Sorted by a number first, as figures are told apart late in their key and text is slow to compare.
+    newest = F.max(published).over(Window.partitionBy("_figure", *key))
+    latest = rows.withColumn("_figure", F.xxhash64(*key)).withColumn("_newest", newest).where(F.col(published).eqNullSafe(F.col("_newest")))
+    return latest.drop("_newest", published).distinct().drop("_figure")
 
 
 def compare_rows(before: DataFrame, after: DataFrame, group: Sequence[str], tolerance: float = 1e-9) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcraft.operators import ingest, quality
 from panelcraft.plans import dairy
-from panelcraft.session import scratch_path
+from panelcraft.session import scratch_path, scratch_table
 from panelcraft.sources.csv import read_raw_csv, write_csv
 from panelcraft.sources.layers import LAYERS, VIEW_LAYERS, publish_layers, write_table, write_tables
 from panelcraft.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLES
@@ -191,8 +191,13 @@ def gated_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str) ->
 
 
 def resolved_rows(landed: DataFrame, specs: DataFrame) -> DataFrame:
-    """The landed rows of every wanted series under its resolved label: series_name, load_time, raw columns."""
-    resolved = ingest.resolve_specs(specs, ingest.match_drifted_labels(landed, specs))
+    """The landed rows of every wanted series under its resolved label: series_name, load_time, raw columns.
+
+    Labels are resolved over the kinds of rows there are, found by one scan and
+    stored, so the landed rows are read once more only: to extract them.
+    """
+    kinds = scratch_table(ingest.landed_kinds(landed), "landed-kinds")
+    resolved = scratch_table(ingest.resolve_specs(specs, ingest.match_drifted_labels(kinds, specs)), "resolved-specs")
     return ingest.conform_columns(ingest.extract_series(landed, resolved),
                                   ("series_name", "load_time", *RAW_COLUMNS), ingest_aliases())
 
